@@ -247,7 +247,8 @@ def chord_elbow(curve: DataFrame, group: list[str], x: str = "k", y: str = "iner
     })
     dx = F.col("_k1") - F.col("_k0")
     dy = F.col("_x1") - F.col("_x0")
-    dist = F.abs(dy * (F.col(x) - F.col("_k0")) - dx * (F.col(y) - F.col("_x0"))) / F.sqrt(dx * dx + dy * dy)
+    dist = F.try_divide(F.abs(dy * (F.col(x) - F.col("_k0")) - dx * (F.col(y) - F.col("_x0"))),
+                        F.sqrt(dx * dx + dy * dy))
     c = c.withColumn("_dist", dist)
     el = c.groupBy(*group).agg(F.first("_np").alias("_np"),
                                F.min_by(F.col(x), F.struct(-F.col("_dist"), F.col(x))).alias("_elbow"))

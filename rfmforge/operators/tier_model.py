@@ -71,7 +71,12 @@ def _model_literal(models: DataFrame) -> F.Column:
 
 def score_with_model(customers: DataFrame, models: DataFrame) -> DataFrame:
     """Nearest saved centroid (scaled Euclidean) for every customer and model."""
-    s = snapshot_rows(customers).select("dataset_id", "customer_id", *FEATURES)
+    return score_rows(snapshot_rows(customers), models)
+
+
+def score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Score rows holding ``dataset_id, customer_id, recency, frequency, monetary``."""
+    s = rows.select("dataset_id", "customer_id", *[F.col(f).cast("double").alias(f) for f in FEATURES])
     lit = _model_literal(models)
     e = s.select("dataset_id", "customer_id", *FEATURES, F.explode(lit).alias("m"))
     zs = [F.when(F.col(f"m.std_{f}") == 0, F.lit(0.0)).otherwise(

@@ -30,6 +30,13 @@ def work_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def write_partitioned(df: DataFrame, path: str, partition: str = "dataset_id") -> None:
     """Write rows partitioned by ``partition``, replacing only the partitions present."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
