@@ -64,3 +64,111 @@ def distance_sums(px: np.ndarray, tx: np.ndarray, tlab: np.ndarray) -> tuple[np.
     onehot = np.zeros((len(tx), len(labels)))
     onehot[np.arange(len(tx)), codes.reshape(-1)] = 1.0
     return labels, d @ onehot, onehot.sum(axis=0)
+
+
+def ward_tree(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ward agglomeration of weighted points by the nearest-neighbour chain.
+
+    Returns merges ``(a, b, cost)`` over cluster indices, where new clusters
+    get indices ``m, m + 1, ...``.  The cost of merging a and b is
+    ``n_a n_b / (n_a + n_b) * |c_a - c_b|^2``; chains prefer the previous
+    element on ties, so equal costs never loop.
+    """
+    m = len(points)
+    cent = np.zeros((2 * m, points.shape[1]))
+    size = np.zeros(2 * m)
+    cent[:m] = points
+    size[:m] = weights
+    active = np.zeros(2 * m, dtype=bool)
+    active[:m] = True
+    merges_a, merges_b, costs = [], [], []
+    nxt = m
+    chain: list[int] = []
+
+    def nearest(i: int, prev: int | None) -> tuple[int, float]:
+        idx = np.flatnonzero(active)
+        idx = idx[idx != i]
+        d = (size[i] * size[idx] / (size[i] + size[idx])) * ((cent[idx] - cent[i]) ** 2).sum(axis=1)
+        j = int(idx[int(d.argmin())])
+        best = float(d.min())
+        if prev is not None:
+            dp = size[i] * size[prev] / (size[i] + size[prev]) * float(((cent[prev] - cent[i]) ** 2).sum())
+            if dp <= best:
+                return prev, dp
+        return j, best
+
+    remaining = m
+    while remaining > 1:
+        if not chain:
+            chain.append(int(np.flatnonzero(active)[0]))
+        i = chain[-1]
+        prev = chain[-2] if len(chain) > 1 else None
+        j, cost = nearest(i, prev)
+        if j == prev:
+            chain.pop()
+            chain.pop()
+            n = size[i] + size[j]
+            cent[nxt] = (size[i] * cent[i] + size[j] * cent[j]) / n
+            size[nxt] = n
+            active[i] = active[j] = False
+            active[nxt] = True
+            merges_a.append(i)
+            merges_b.append(j)
+            costs.append(cost)
+            nxt += 1
+            remaining -= 1
+        else:
+            chain.append(j)
+    return np.array(merges_a, dtype=int), np.array(merges_b, dtype=int), np.array(costs)
+
+
+def cut_tree(m: int, a: np.ndarray, b: np.ndarray, cost: np.ndarray, k: int) -> np.ndarray:
+    """Leaf labels after applying the ``m - k`` cheapest merges (a valid order for Ward)."""
+    parent = np.arange(2 * m)
+
+    def find(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    order = np.argsort(cost, kind="stable")
+    new_index = {}
+    idx = m
+    for t in range(len(a)):
+        new_index[t] = idx
+        idx += 1
+    for t in order[: max(0, m - k)]:
+        node = new_index[int(t)]
+        parent[find(int(a[t]))] = node
+        parent[find(int(b[t]))] = node
+    return np.array([find(i) for i in range(m)])
+
+
+def gmm_em(x: np.ndarray, labels0: np.ndarray, k: int, max_iter: int = 100, tol: float = 1e-3,
+           reg: float = 1e-6) -> np.ndarray:
+    """Full-covariance Gaussian mixture by EM from initial hard labels; returns hard labels."""
+    n, d = x.shape
+    resp = np.zeros((n, k))
+    resp[np.arange(n), labels0] = 1.0
+    prev = -np.inf
+    log_prob = np.zeros((n, k))
+    for _ in range(max_iter):
+        nk = resp.sum(axis=0) + 10 * np.finfo(float).eps
+        means = (resp.T @ x) / nk[:, None]
+        weights = nk / n
+        for j in range(k):
+            diff = x - means[j]
+            cov = (resp[:, j, None] * diff).T @ diff / nk[j] + reg * np.eye(d)
+            chol = np.linalg.cholesky(cov)
+            sol = np.linalg.solve(chol, diff.T)
+            log_det = 2 * np.log(np.diag(chol)).sum()
+            log_prob[:, j] = -0.5 * (d * np.log(2 * np.pi) + log_det + (sol ** 2).sum(axis=0)) + np.log(weights[j])
+        top = log_prob.max(axis=1, keepdims=True)
+        norm = top[:, 0] + np.log(np.exp(log_prob - top).sum(axis=1))
+        lower = norm.mean()
+        resp = np.exp(log_prob - norm[:, None])
+        if abs(lower - prev) < tol:
+            break
+        prev = lower
+    return log_prob.argmax(axis=1)

@@ -52,6 +52,14 @@ def value_ranks(df: DataFrame, group: list[str], value: str, descending: bool =
     hist = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_w")).withColumn("_k", key.cast("double"))
     sizes = hist.groupBy(*group).agg(F.count(F.lit(1)).alias("_d"), F.sum("_w").alias("_n"))
     big = sizes.where(F.col("_d") > bucket_rows).select(*group)
+    if big.limit(1).count() == 0:
+        # No group has more distinct values than one window may hold: rank
+        # each group's histogram directly.
+        run = Window.partitionBy(*group).orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
+        h = hist.withColumns({"_bucket": F.lit(0), "_off": F.lit(0).cast("bigint")})
+        h = h.withColumn("_end", F.sum("_w").over(run)).withColumn(
+            "_n", F.sum("_w").over(Window.partitionBy(*group)))
+        return h.drop("_k")
     pcts = [i / buckets for i in range(1, buckets)]
     bounds = (
         hist.join(big, group, "left_semi")

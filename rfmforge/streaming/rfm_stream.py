@@ -41,8 +41,11 @@ def running_rfm(lines: DataFrame) -> DataFrame:
 
 
 def stream_rfm(spark: SparkSession, landing: str, checkpoint: str, sink: str,
-               as_of: str = "2025-01-01 00:00:00", max_files_per_trigger: int = 1) -> DataFrame:
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+               as_of: str = "2025-01-01 00:00:00", max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing)
     q = (running_rfm(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(batch_writer(sink)).trigger(availableNow=True).start())
     q.awaitTermination()
