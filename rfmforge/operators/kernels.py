@@ -172,3 +172,48 @@ def gmm_em(x: np.ndarray, labels0: np.ndarray, k: int, max_iter: int = 100, tol:
             break
         prev = lower
     return log_prob.argmax(axis=1)
+
+
+def dbscan_local(x: np.ndarray, ids: np.ndarray, settings: list[tuple[float, int]]
+                 ) -> list[tuple[np.ndarray, np.ndarray]]:
+    """DBSCAN of one bounded group for each ``(eps, min_samples)``: ``(labels, is_core)``.
+
+    Distances are computed exactly as the distributed path does (squared
+    differences summed in feature order, compared with ``eps * eps``), so
+    both paths give the same labels.  Clusters are numbered by their
+    smallest core id; a border point joins its lowest-numbered core
+    neighbour's cluster.
+    """
+    n = len(x)
+    d2 = np.zeros((n, n))
+    for j in range(x.shape[1]):
+        d2 = d2 + (x[:, None, j] - x[None, :, j]) ** 2
+    out = []
+    for eps, ms in settings:
+        adj = d2 <= eps * eps
+        core = adj.sum(axis=1) >= ms
+        comp = -np.ones(n, dtype=int)
+        comps: list[np.ndarray] = []
+        for start in np.flatnonzero(core):
+            if comp[start] >= 0:
+                continue
+            members = np.zeros(n, dtype=bool)
+            members[start] = True
+            frontier = members.copy()
+            while frontier.any():
+                reach = adj[frontier].any(axis=0) & core & ~members
+                members |= reach
+                frontier = reach
+            comp[members] = len(comps)
+            comps.append(np.flatnonzero(members))
+        order = sorted(range(len(comps)), key=lambda c: min(ids[comps[c]]))
+        rank = {c: r for r, c in enumerate(order)}
+        lab = -np.ones(n, dtype=int)
+        for c, m in enumerate(comps):
+            lab[m] = rank[c]
+        for i in np.flatnonzero(~core):
+            nb = np.flatnonzero(adj[i] & core)
+            if len(nb):
+                lab[i] = lab[nb].min()
+        out.append((lab, core))
+    return out

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rfmforge.operators.ranking import join_small
+from rfmforge.operators.ranking import join_small, spread
 
 UNIT = float(1 << 53)
 # Groups of at most this many points are fitted inside a single task.
@@ -210,7 +210,7 @@ def fit(points: DataFrame, group: list[str], key: list[str], features: list[str]
         [pts.schema[c] for c in group + key]
         + [T.StructField("k", T.IntegerType()), T.StructField("cluster_id", T.IntegerType()),
            T.StructField("d2", T.DoubleType()), T.StructField("inertia", T.DoubleType())])
-    labels = local_pts.groupBy(*group).applyInPandas(_local_fit_fn(group, key, features, runs, max_iter), schema)
+    labels = spread(local_pts, group).groupBy(*group).applyInPandas(_local_fit_fn(group, key, features, runs, max_iter), schema)
 
     if n_large:
         big_pts = pts.join(F.broadcast(large), group, "left_semi")

@@ -28,6 +28,17 @@ BUCKETS = 512
 BROADCAST_ROWS = 200_000
 
 
+def spread(df: DataFrame, cols: list[str], per_core: int = 4) -> DataFrame:
+    """Hash-partition by ``cols`` into a fixed number of partitions.
+
+    Used before per-group Python kernels: adaptive execution would merge
+    small shuffle partitions by bytes, leaving CPU-heavy groups in one task;
+    an explicit partition count keeps them spread over all cores.
+    """
+    n = max(1, per_core * df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n, *cols)
+
+
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                limit: int = BROADCAST_ROWS) -> DataFrame:
     """Join a per-group table to row data, broadcasting it when it is small.

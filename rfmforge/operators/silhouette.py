@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from rfmforge.operators.kmeans import hash_unit
 from rfmforge.operators.metrics import Z, assigned
-from rfmforge.operators.ranking import global_positions, join_small
+from rfmforge.operators.ranking import global_positions, join_small, spread
 
 BLOCK = 512
 
@@ -92,6 +92,7 @@ def silhouette_of(points: DataFrame, group: list[str], label: str = "label", pro
         T.StructField("customer_id", T.StringType()), T.StructField("label", T.IntegerType()),
         T.StructField("tlabel", T.IntegerType()), T.StructField("dsum", T.DoubleType()),
         T.StructField("cnt", T.LongType())])
+    pairs = spread(pairs, group + ["_pb", "_tb"], per_core=2)
     sums = pairs.select(*group, F.col("_p").alias("pblk"), F.col("_ids").alias("pids"),
                         F.col("_t").alias("tblk")).mapInPandas(_pair_kernel(group), schema)
     tot = sums.groupBy(*group, "customer_id", "label", "tlabel").agg(F.sum("dsum").alias("dsum"),
