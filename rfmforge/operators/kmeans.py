@@ -28,8 +28,10 @@ from pyspark.sql import types as T
 from rfmforge.operators.ranking import join_small, spread
 
 UNIT = float(1 << 53)
-# Groups of at most this many points are fitted inside a single task.
-LOCAL_LIMIT = 50_000
+# Groups of at most this many points (about 12 MB of features) are fitted
+# inside a single task; larger groups use the distributed Lloyd loop, where
+# each step's work is large enough to amortise the job overhead.
+LOCAL_LIMIT = 500_000
 # Above this many groups the nested centroid table is shuffle-joined, not broadcast.
 BROADCAST_GROUPS = 20_000
 

@@ -12,8 +12,9 @@ from rfmforge.sources.tables import read_table
 
 
 def _decoded(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    dec = payloads.decoded_payloads(read_table(spark, root, "webhook_payloads"))
-    return dec, payloads.record_fields(dec)
+    """Decoded first deliveries (decoded once, then checkpointed) and their fields."""
+    dec = payloads.decoded_payloads(read_table(spark, root, "webhook_payloads")).checkpoint(eager=True)
+    return dec, payloads.record_fields(dec).checkpoint(eager=True)
 
 
 def read_json_records(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +41,7 @@ def quarantine_bad_payloads(spark: SparkSession, root: str, side_table: str | No
     """Reasons for every payload that cannot be segmented; bodies go to a side table."""
     wp = read_table(spark, root, "webhook_payloads")
     dec = payloads.decoded_payloads(wp).checkpoint(eager=True)
-    fields = payloads.record_fields(dec)
+    fields = payloads.record_fields(dec).checkpoint(eager=True)
     m = mapping.infer_columns(fields, dec)
     q = mapping.quarantine_reasons(dec, fields, m).checkpoint(eager=True)
     side = side_table or f"{work_root(spark)}/rfmforge/quarantined_payloads"
