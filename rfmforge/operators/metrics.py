@@ -134,8 +134,8 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def adjusted_rand(customers: DataFrame, revisions: DataFrame) -> DataFrame:
     """Agreement of each dataset's stored labels with its latest revised labels."""
-    s = snapshot_rows(customers).select("dataset_id", "customer_id",
-                                        F.coalesce("cluster_id", F.lit(-1)).alias("a"))
+    s = snapshot_rows(customers, "cluster_id").select("dataset_id", "customer_id",
+                                                      F.coalesce("cluster_id", F.lit(-1)).alias("a"))
     r = latest_revisions(revisions).select("dataset_id", "customer_id", F.col("cluster_id").alias("b"))
     return adjusted_rand_of(s.join(r, ["dataset_id", "customer_id"]), ["dataset_id"])
 
@@ -144,12 +144,12 @@ def _stored_points(customers: DataFrame) -> DataFrame:
     from rfmforge.operators.standardize import standardize
 
     z = standardize(customers)
-    lab = snapshot_rows(customers).select("dataset_id", "customer_id", F.col("cluster_id").alias("label"))
+    lab = snapshot_rows(customers, "cluster_id").select("dataset_id", "customer_id", F.col("cluster_id").alias("label"))
     return z.join(lab, ["dataset_id", "customer_id"])
 
 
 def cluster_usability(customers: DataFrame) -> DataFrame:
-    lab = snapshot_rows(customers).select("dataset_id", F.col("cluster_id").alias("label"))
+    lab = snapshot_rows(customers, "cluster_id").select("dataset_id", F.col("cluster_id").alias("label"))
     return cluster_usability_of(lab, ["dataset_id"])
 
 

@@ -16,7 +16,7 @@ from rfmforge.operators.snapshot import SNAPSHOT_SQL, cohort_flags, is_noise, sn
 
 def cluster_profile(customers: DataFrame) -> DataFrame:
     """Size and mean R, F, M of each non-noise cluster."""
-    s = snapshot_rows(customers).where(~is_noise())
+    s = snapshot_rows(customers, "recency", "frequency", "monetary", "cluster_id").where(~is_noise())
     return s.groupBy("dataset_id", "cluster_id").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("recency").alias("mean_recency"),
@@ -25,8 +25,8 @@ def cluster_profile(customers: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(customers: DataFrame) -> DataFrame:
-    return snapshot_rows(customers).where(F.col("segment_label").isNotNull())
+def _labelled(customers: DataFrame, *cols: str) -> DataFrame:
+    return snapshot_rows(customers, "segment_label", *cols).where(F.col("segment_label").isNotNull())
 
 
 def segment_counts(customers: DataFrame) -> DataFrame:
@@ -42,17 +42,20 @@ def segment_counts(customers: DataFrame) -> DataFrame:
 
 
 def spend_by_segment(customers: DataFrame) -> DataFrame:
-    return _labelled(customers).groupBy("dataset_id", "segment_label").agg(F.avg("monetary").alias("avg_monetary"))
+    return _labelled(customers, "monetary").groupBy("dataset_id", "segment_label").agg(
+        F.avg("monetary").alias("avg_monetary"))
 
 
 def recency_value_series(customers: DataFrame) -> DataFrame:
     """Scatter points of every labelled customer; long form, no cap."""
-    return _labelled(customers).select("dataset_id", "segment_label", "customer_id", "recency", "monetary")
+    return _labelled(customers, "recency", "monetary").select("dataset_id", "segment_label", "customer_id", "recency",
+                                                              "monetary")
 
 
 def season_pivot(customers: DataFrame) -> DataFrame:
     """Season by segment customer counts, zero-filled over each dataset's grid."""
-    s = snapshot_rows(customers).where(F.col("season").isNotNull() & F.col("segment_label").isNotNull())
+    s = snapshot_rows(customers, "season", "segment_label").where(
+        F.col("season").isNotNull() & F.col("segment_label").isNotNull())
     counts = s.groupBy("dataset_id", "season", "segment_label").agg(F.count(F.lit(1)).alias("customers"))
     seasons = counts.select("dataset_id", "season").distinct()
     labels = counts.select("dataset_id", "segment_label").distinct()
@@ -64,7 +67,7 @@ def season_pivot(customers: DataFrame) -> DataFrame:
 
 def segment_summary(customers: DataFrame) -> DataFrame:
     """Size, revenue, share of revenue and mean figures per segment (unrounded)."""
-    s = snapshot_rows(customers)
+    s = snapshot_rows(customers, "recency", "frequency", "monetary", "segment_label")
     per = s.groupBy("dataset_id", "segment_label").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("monetary").alias("revenue"),
@@ -83,7 +86,7 @@ def segment_summary(customers: DataFrame) -> DataFrame:
 
 def dataset_kpis(customers: DataFrame) -> DataFrame:
     """Headline figures per dataset, including the unweighted mean of segment means."""
-    s = snapshot_rows(customers)
+    s = snapshot_rows(customers, "monetary", "segment_label")
     per = s.groupBy("dataset_id", "segment_label").agg(
         F.count(F.lit(1)).alias("n"), F.sum("monetary").alias("rev"), F.avg("monetary").alias("seg_mean")
     )
@@ -98,7 +101,7 @@ def dataset_kpis(customers: DataFrame) -> DataFrame:
 
 def cohort_metrics(customers: DataFrame) -> DataFrame:
     """Cohort sizes and figures per dataset in one pass."""
-    f = cohort_flags(snapshot_rows(customers))
+    f = cohort_flags(snapshot_rows(customers, "recency", "frequency", "monetary", "segment_label"))
     agg = f.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if("at_risk").alias("at_risk_count"),
@@ -133,7 +136,8 @@ def segment_metrics(customers: DataFrame) -> DataFrame:
 
 def cluster_brief(customers: DataFrame) -> DataFrame:
     """Per cluster id (noise reported like any cluster): modal label, size, means, modal season."""
-    s = snapshot_rows(customers).where(F.col("cluster_id").isNotNull())
+    s = snapshot_rows(customers, "recency", "frequency", "monetary", "cluster_id", "segment_label", "season").where(
+        F.col("cluster_id").isNotNull())
     return s.groupBy("dataset_id", "cluster_id").agg(
         F.mode("segment_label", True).alias("label"),
         F.count(F.lit(1)).alias("customers"),

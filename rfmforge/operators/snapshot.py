@@ -15,8 +15,15 @@ SNAPSHOT_COLUMNS = ["id", "dataset_id", "customer_id", "recency", "frequency", "
                     "cluster_id", "segment_label", "season"]
 
 
-def snapshot_rows(customers: DataFrame) -> DataFrame:
-    """One row per ``(dataset_id, customer_id)``, keeping the smallest id."""
+def snapshot_rows(customers: DataFrame, *cols: str) -> DataFrame:
+    """One row per ``(dataset_id, customer_id)``, keeping the smallest id.
+
+    Naming ``cols`` keeps only those columns (besides the keys), so the scan
+    reads no more than the caller uses.
+    """
+    if cols:
+        customers = customers.select("id", "dataset_id", "customer_id", *[c for c in cols if c not in (
+            "id", "dataset_id", "customer_id")])
     rest = [c for c in customers.columns if c not in ("dataset_id", "customer_id", "id")]
     agg = customers.groupBy("dataset_id", "customer_id").agg(
         F.min(F.struct("id", *rest)).alias("_r")
@@ -52,7 +59,7 @@ def cohort_flags(snap: DataFrame, dormant_days: int = DORMANT_DAYS) -> DataFrame
 
 def cohort_members(customers: DataFrame, dormant_days: int = DORMANT_DAYS) -> DataFrame:
     """One row per customer and cohort it belongs to; cohorts may overlap."""
-    f = cohort_flags(snapshot_rows(customers), dormant_days)
+    f = cohort_flags(snapshot_rows(customers, "recency", "monetary", "segment_label"), dormant_days)
     cohorts = F.filter(
         F.array(
             F.when(F.col("at_risk"), F.lit("at_risk")),

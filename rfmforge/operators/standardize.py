@@ -38,7 +38,7 @@ def standardize_points(points: DataFrame, group: list[str], features: list[str]
 
 def standardize(customers: DataFrame) -> DataFrame:
     """Snapshot rows with z-scored R, F and M per dataset."""
-    s = snapshot_rows(customers).select("dataset_id", "customer_id", *FEATURES)
+    s = snapshot_rows(customers, *FEATURES).select("dataset_id", "customer_id", *FEATURES)
     z = standardize_points(s, ["dataset_id"], keep=["dataset_id", "customer_id"])
     return z.select("dataset_id", "customer_id", "z_recency", "z_frequency", "z_monetary")
 

@@ -79,7 +79,7 @@ def latest_model_run(runs: DataFrame, model_name: str = "optimizer_v1") -> DataF
 
 def snapshot_history(datasets: DataFrame, customers: DataFrame) -> DataFrame:
     """Each workspace's datasets, newest first, with customers per stored segment."""
-    s = snapshot_rows(customers).where(F.col("segment_label").isNotNull())
+    s = snapshot_rows(customers, "segment_label").where(F.col("segment_label").isNotNull())
     counts = s.groupBy("dataset_id", "segment_label").agg(F.count(F.lit(1)).alias("customers"))
     w = Window.partitionBy("workspace_id").orderBy(F.desc("uploaded_at"), F.desc("id"))
     d = datasets.select(F.col("id").alias("dataset_id"), "workspace_id", "uploaded_at", "ingestion_type",
@@ -98,7 +98,7 @@ def export_cluster_counts(customers: DataFrame, segment_map: DataFrame, max_segm
     rows = segment_map.select("cluster_id", "segment_label").limit(max_segments + 1).collect()
     if len(rows) > max_segments:
         raise ValueError("segment map is larger than a dimension table should be")
-    s = snapshot_rows(customers)
+    s = snapshot_rows(customers, "cluster_id")
     counts = s.groupBy("dataset_id", "cluster_id").agg(F.count(F.lit(1)).alias("_c"))
     names = F.array(*[F.struct(F.lit(r["cluster_id"]).cast("int").alias("cluster_id"),
                                F.lit(r["segment_label"]).alias("segment_label")) for r in rows])

@@ -24,7 +24,7 @@ MAX_MODEL_ROWS = 100_000
 
 def train_tier_model(customers: DataFrame, restarts: int = 20, seed: int = 42) -> DataFrame:
     """k = 4 over all stored customers; centroids in original units and tier names."""
-    s = snapshot_rows(customers).select("dataset_id", "customer_id", *FEATURES).withColumn("_all", F.lit(0))
+    s = snapshot_rows(customers, *FEATURES).select("dataset_id", "customer_id", *FEATURES).withColumn("_all", F.lit(0))
     stats = feature_stats(s, ["_all"])
     z = s.join(F.broadcast(stats), "_all").select(
         "_all", "dataset_id", "customer_id", *FEATURES,
@@ -71,7 +71,7 @@ def _model_literal(models: DataFrame) -> F.Column:
 
 def score_with_model(customers: DataFrame, models: DataFrame) -> DataFrame:
     """Nearest saved centroid (scaled Euclidean) for every customer and model."""
-    return score_rows(snapshot_rows(customers), models)
+    return score_rows(snapshot_rows(customers, *FEATURES), models)
 
 
 def score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
