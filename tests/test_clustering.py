@@ -175,3 +175,19 @@ def test_silhouette_exact_and_sampled(spark, sf01):
             assert abs(s - exact[ds]) < 1e-9
         else:
             assert abs(s - exact[ds]) < 0.1
+
+
+def test_distributed_mixture_recovers_planted_clusters(spark):
+    rng = np.random.default_rng(4)
+    centers = np.array([[0, 0, 0], [6, 0, 0], [0, 6, 6]], float)
+    rows = []
+    for c in range(3):
+        for i, p in enumerate(rng.normal(size=(80, 3)) * 0.6 + centers[c]):
+            rows.append((1, f"c{c}-{i:03d}", *map(float, p), c))
+    df = spark.createDataFrame(rows, "dataset_id bigint, customer_id string, z_recency double, z_frequency double, "
+                                     "z_monetary double, truth int")
+    lab = gmm(df.drop("truth"), ["dataset_id"], Z, [3], local_limit=0)
+    lab = lab.join(df.select("customer_id", "truth"), "customer_id")
+    ari = adjusted_rand_of(lab.select("dataset_id", F.col("cluster_id").alias("a"), F.col("truth").alias("b")),
+                           ["dataset_id"]).first()["ari"]
+    assert ari > 0.99
