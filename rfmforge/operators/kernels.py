@@ -10,10 +10,16 @@ from __future__ import annotations
 import numpy as np
 
 
-def init_distinct(x: np.ndarray, u: np.ndarray, k: int) -> np.ndarray:
-    """The k distinct points with the smallest hash value ``u`` (ties by coordinates)."""
+def distinct_points(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of ``x`` (sorted) and each row's index among them."""
     uniq, inverse = np.unique(x, axis=0, return_inverse=True)
-    inverse = inverse.reshape(-1)
+    return uniq, inverse.reshape(-1)
+
+
+def init_distinct(x: np.ndarray, u: np.ndarray, k: int,
+                  distinct: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """The k distinct points with the smallest hash value ``u`` (ties by coordinates)."""
+    uniq, inverse = distinct if distinct is not None else distinct_points(x)
     best = np.full(len(uniq), np.inf)
     np.minimum.at(best, inverse, u)
     order = np.lexsort(tuple(uniq[:, j] for j in range(uniq.shape[1] - 1, -1, -1)) + (best,))

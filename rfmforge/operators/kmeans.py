@@ -151,16 +151,17 @@ def lloyd(points: DataFrame, cents: DataFrame, group: list[str], features: list[
 
 def _local_fit_fn(group: list[str], key: list[str], features: list[str], runs: list[tuple[int, int]],
                   max_iter: int):
-    from rfmforge.operators.kernels import init_distinct, lloyd as np_lloyd
+    from rfmforge.operators.kernels import distinct_points, init_distinct, lloyd as np_lloyd
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf[features].to_numpy(dtype=float)
         n = len(x)
         best: dict[int, tuple[float, int, np.ndarray, np.ndarray]] = {}
+        distinct = distinct_points(x) if n else None
         for k, restart in runs:
             if n < k:
                 continue
-            c0 = init_distinct(x, pdf[f"_u{restart}"].to_numpy(dtype=float), k)
+            c0 = init_distinct(x, pdf[f"_u{restart}"].to_numpy(dtype=float), k, distinct)
             lab, d2, _ = np_lloyd(x, c0, max_iter)
             inertia = float(d2.sum())
             if k not in best or (inertia, restart) < best[k][:2]:
