@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rfmforge.operators import cleaning, rfm as rfm_ops
 from rfmforge.plans.segmentation import segment_customers
-from rfmforge.sources.snapshots import append, commit_version, path_exists, work_root, write_partitioned
+from rfmforge.sources.snapshots import append, commit_version, path_exists, read_partitioned, work_root
+from rfmforge.sources.snapshots import write_partitioned
 from rfmforge.sources.tables import read_table
 
 REFRESH_COLUMNS = ["source_id", "dataset_id", "customer_id", "recency", "frequency", "monetary", "season",
@@ -66,4 +67,4 @@ def refresh_sheet_sources(spark: SparkSession, root: str, as_of: str = "2025-01-
         return spark.createDataFrame([], "source_id bigint, dataset_id bigint, customer_id string, recency bigint, "
                                          "frequency bigint, monetary double, season string, cluster_id int, "
                                          "segment_label string")
-    return spark.read.parquet(f"{out}/snapshots").select(*REFRESH_COLUMNS)
+    return read_partitioned(spark, f"{out}/snapshots", "source_id").select(*REFRESH_COLUMNS)

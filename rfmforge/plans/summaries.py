@@ -9,7 +9,7 @@ from rfmforge.operators import reports, scoring
 from rfmforge.operators.silhouette import silhouette_of, stored_points
 from rfmforge.operators.snapshot import snapshot_rows
 from rfmforge.operators.stored import tenant_scope
-from rfmforge.sources.snapshots import work_root, write_partitioned
+from rfmforge.sources.snapshots import read_partitioned, work_root, write_partitioned
 from rfmforge.sources.tables import read_table
 
 
@@ -60,7 +60,7 @@ def analytics_dashboard(spark: SparkSession, root: str, user_id: int | None = No
     counts = None
     for name, df in tables.items():
         write_partitioned(df, f"{out}/{name}")
-        c = spark.read.parquet(f"{out}/{name}").groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows")).select(
+        c = read_partitioned(spark, f"{out}/{name}").groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "dataset_id", "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts

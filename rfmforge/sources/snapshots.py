@@ -43,6 +43,15 @@ def write_partitioned(df: DataFrame, path: str, partition: str = "dataset_id") -
      .partitionBy(partition).parquet(path))
 
 
+def read_partitioned(spark: SparkSession, path: str, partition: str = "dataset_id") -> DataFrame:
+    """Read a table written by :func:`write_partitioned`, keeping the key a bigint.
+
+    Partition discovery would otherwise infer the smallest integer type.
+    """
+    df = spark.read.parquet(path)
+    return df.withColumn(partition, F.col(partition).cast("bigint"))
+
+
 def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

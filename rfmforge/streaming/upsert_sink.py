@@ -24,7 +24,7 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 def current(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     """The newest version of every key written by :func:`batch_writer`."""
-    d = spark.read.parquet(path)
+    d = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
     vals = [c for c in d.columns if c not in key and c != "batch_id"]
     latest = d.groupBy(*key).agg(F.max_by(F.struct(*vals), F.col("batch_id")).alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in vals])
