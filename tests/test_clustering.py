@@ -191,3 +191,15 @@ def test_distributed_mixture_recovers_planted_clusters(spark):
     ari = adjusted_rand_of(lab.select("dataset_id", F.col("cluster_id").alias("a"), F.col("truth").alias("b")),
                            ["dataset_id"]).first()["ari"]
     assert ari > 0.99
+
+
+def test_ward_micro_cluster_path_runs_and_is_flagged(points):
+    small = points.where(F.col("dataset_id") <= 12)
+    got = ward(small, ["dataset_id"], Z, [3], limit=25).toPandas()
+    n = small.toPandas().groupby("dataset_id").size()
+    assert set(got.dataset_id) == set(n[n >= 3].index)
+    big = got[~got.exact]
+    assert len(big) > 0
+    for ds, g in got.groupby("dataset_id"):
+        assert sorted(g.cluster_id.unique()) == list(range(min(3, len(g))))
+        assert len(g) == n[ds]
