@@ -22,6 +22,7 @@ def raw_lines(spark, rows):
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
+# Sales lines made up for the test, including deliberately invalid dates and amounts.
 SALES = [
     ("A", "2024-02-28 23:00:00", "10.50", "Winter"),
     ("A", "2024-01-01 00:00:00", "20", "Summer"),
