@@ -35,3 +35,16 @@ def test_relabel_and_purge_are_idempotent(spark, sf01):
     p1 = stored.purge_snapshots(cs, ds, [3, 999_999], [2])
     p2 = stored.purge_snapshots(p1, ds, [3, 999_999], [2])
     assert p1.count() == p2.count() and p1.where(F.col("dataset_id") == 3).count() == 0
+
+
+def test_segment_uploads_rerun_and_resume(spark, scratch):
+    from rfmforge.plans import segmentation
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = os.path.join(scratch, "seg")
+    first = segmentation.segment_uploads(spark, root, out_dir=out).count()
+    again = segmentation.segment_uploads(spark, root, out_dir=out).count()
+    resumed = segmentation.segment_uploads(spark, root, out_dir=out, resume=True, chunk=2).count()
+    manifest = spark.read.parquet(os.path.join(out, "manifest"))
+    assert first == again == resumed
+    assert manifest.count() == manifest.select("dataset_id").distinct().count()
