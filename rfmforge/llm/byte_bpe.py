@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
 from rfmforge.llm.chunk_encoder import shared_encoder, split_before_spaces
+from rfmforge.llm.text_arrays import small_batches
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -90,7 +91,7 @@ def encode_documents(documents: DataFrame, tokenizer_json: str, id_col: str = "d
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value, split_before_spaces)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encoder.encode(text) if text else b"" for text in batch.column(1).to_pylist()]
             n_tokens = pa.array([len(x) // 4 for x in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), n_tokens], ["doc_id", "ids", "n_tokens"])
@@ -109,7 +110,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = batch.column(1).to_pylist()
             decoded = [b"".join([table[i] for i in np.frombuffer(x or b"", "<u4").tolist()]) for x in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "n_tokens", "decoded"])

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
 
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rfmforge.llm.chunk_encoder import shared_encoder, split_at_whitespace
+from rfmforge.llm.text_arrays import small_batches
 
 SHARD_TOKENS = 1 << 18
 _HEADER = struct.Struct("<4sIQ")
@@ -149,7 +150,7 @@ def write_shards(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
             names = ["part", "seq", "part_start", "doc_ids", "doc_tokens", "matrix"]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types, strict=True)], names)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids.append((encoder.encode(text) if text else b"") + end)
                 docs.append(doc_id)
@@ -170,7 +171,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     ``n_tokens`` and ``ids_crc32``, all taken from the stored shards."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, rows=1):
             for row in batch.to_pylist():
                 ids = WaveletMatrix(row["matrix"]).ids().astype("<u4")
                 ends = np.cumsum(row["doc_tokens"])
