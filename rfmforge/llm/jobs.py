@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmforge.llm import byte_bpe, nearest_vectors, quality_model, quality_rules, secret_scan, token_shards
+from rfmforge.llm import byte_bpe, nearest_vectors, personal_data, quality_model, quality_rules, secret_scan, source_mixing, token_shards
 from rfmforge.llm.storage import new_path
 from rfmforge.sources.tables import read_table
 
 
+# Relative weights of the training mixture; values that are not listed weigh 1.
+MIXTURE = {"mix_domain": {"long": 3.0, "short": 1.0}, "mix_lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
+
+
 def _tokenizer_file(name: str, folder: str | None) -> bytes:
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
@@ -66,3 +70,23 @@ def nearest_embeddings(spark: SparkSession, root: str, every: int = 100, k: int
     """The nearest vectors of every hundredth embedding among all embeddings."""
     vectors = read_table(spark, root, "embeddings")
     return nearest_vectors.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Documents of the training mixture and how often each is used."""
+    mixture = source_mixing.mix_sources(read_table(spark, root, "documents"), MIXTURE)
+    return mixture.select("doc_id", F.col("mix_domain").alias("domain"), "lang", "source", F.col("mix_tokens").alias("n_tokens"), F.col("mix_copies").alias("copies"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Count and place the personal data of every document."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    context = personal_data.KINDS.index("context")
+    counts = [F.size(F.filter("found", _is_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    base = F.filter("found", lambda s: s["kind"] != context)
+    digest = F.sha2(personal_data.span_list(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts[:4], digest, personal_data.span_list(F.col("found")).alias("spans"), counts[4])
+
+
+def _is_kind(number: int):
+    return lambda s: s["kind"] == number
