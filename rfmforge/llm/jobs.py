@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmforge.llm import byte_bpe, nearest_vectors, personal_data, quality_model, quality_rules, secret_scan, source_mixing, token_shards
+from rfmforge.llm import byte_bpe, jaccard_join, nearest_vectors, personal_data, quality_model, quality_rules, secret_scan, source_mixing, token_shards
 from rfmforge.llm.storage import new_path
 from rfmforge.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def _is_kind(number: int):
     return lambda s: s["kind"] == number
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-identical texts that each document belongs to."""
+    return jaccard_join.similarity_components(read_table(spark, root, "documents"))
