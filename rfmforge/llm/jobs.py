@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmforge.llm import byte_bpe, jaccard_join, nearest_vectors, personal_data, quality_model, quality_rules, secret_scan, source_mixing, token_shards
+from rfmforge.llm.repeated_text import remove_repeats
 from rfmforge.llm.storage import new_path
 from rfmforge.sources.tables import read_table
 
@@ -25,9 +26,14 @@ def _count_kind(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
+def byte_bpe_tokenizer(folder: str | None = None) -> str:
+    """The byte-level tokenizer whose rank file lies in ``folder``, or else in ``TOKENIZER_DIR``."""
+    return byte_bpe.tokenizer_from_ranks(byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", folder)))
+
+
 def byte_bpe_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests of the ids and of the decoded bytes."""
-    tokenizer = byte_bpe.tokenizer_from_ranks(byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)))
+    tokenizer = byte_bpe_tokenizer(tokenizer_dir)
     encoded = byte_bpe.encode_documents(read_table(spark, root, "documents"), tokenizer)
     decoded = byte_bpe.decode_documents(encoded, tokenizer)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -75,7 +81,8 @@ def nearest_embeddings(spark: SparkSession, root: str, every: int = 100, k: int
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Documents of the training mixture and how often each is used."""
     mixture = source_mixing.mix_sources(read_table(spark, root, "documents"), MIXTURE)
-    return mixture.select("doc_id", F.col("mix_domain").alias("domain"), "lang", "source", F.col("mix_tokens").alias("n_tokens"), F.col("mix_copies").alias("copies"))
+    document = ["document.doc_id", F.col("mix_domain").alias("domain"), "document.lang", "document.source"]
+    return mixture.select(*document, F.col("mix_tokens").alias("n_tokens"), F.col("mix_copies").alias("copies"))
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +102,9 @@ def _is_kind(number: int):
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-identical texts that each document belongs to."""
     return jaccard_join.similarity_components(read_table(spark, root, "documents"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the long strings that occur elsewhere too."""
+    cleaned = remove_repeats(read_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

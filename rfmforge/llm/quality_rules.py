@@ -7,6 +7,7 @@ is a bitwise operation on the ledger and never reads the texts again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -83,13 +84,13 @@ def _count_chars(text: str, kept: str) -> Column:
     return F.char_length(F.regexp_replace(text, f"[^{kept}]+", ""))
 
 
-def rule_ledger(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def rule_ledger(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """One row per document: ``doc_id``, the measurements, and ``failed``, a bit per failed rule.
 
     A null or empty text has no words, so it fails the rule on few words.  Rows
-    with equal or null ids stay separate rows.
+    with equal or null ids stay separate rows.  Columns named in ``carry`` are passed on.
     """
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *carry)
     words = F.filter(F.split("text", _SPACE), lambda w: w != "")
     lines = F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")), _hash)
 
@@ -106,13 +107,14 @@ def rule_ledger(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     counted = texts.select(
         "doc_id",
+        *carry,
         _let(F.struct(F.transform(words, _hash).alias("words"), lines.alias("lines")), measure).alias("m"),
         F.char_length(F.regexp_replace("text", _SPACE, "")).cast("long").alias("word_chars"),
         _count_chars("text", "#*$%&|<>").cast("long").alias("n_symbols"),
         _count_chars("text", r"\p{Lu}").cast("long").alias("n_capitals"),
         _count_chars("text", "!").cast("long").alias("n_exclamations"),
     )
-    measured = counted.select("doc_id", "m.*", "word_chars", "n_symbols", "n_capitals", "n_exclamations")
+    measured = counted.select("doc_id", *carry, "m.*", "word_chars", "n_symbols", "n_capitals", "n_exclamations")
     bits = [F.when(F.expr(rule.fails), 1 << i).otherwise(0) for i, rule in enumerate(RULES)]
     failed = bits[0]
     for bit in bits[1:]:

@@ -66,7 +66,10 @@ def mix_sources(
     seed: int = 17,
     domain: Column | None = None,
 ) -> DataFrame:
-    """The input rows that the mixture uses, with ``mix_*`` columns and ``mix_copies``.
+    """The rows that the mixture uses: each ``document`` and how often (``mix_copies``).
+
+    ``document`` holds all columns of the input.  Beside it stand ``mix_domain``,
+    ``mix_lang``, ``mix_source`` and ``mix_tokens``.
 
     ``weights`` gives relative weights by level (``mix_domain``, ``mix_lang``,
     ``mix_source``) and value; others weigh 1.  ``total_tokens`` defaults to the
@@ -78,13 +81,13 @@ def mix_sources(
     """
     tokens = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN)
     place = F.xxhash64(F.lit(seed), "doc_id", "text")
-    marked = (
-        documents.where(F.octet_length("text") > 0)
-        .withColumn("mix_domain", document_form() if domain is None else domain)
-        .withColumn("mix_lang", F.coalesce(F.col("lang").cast("string"), F.lit("")))
-        .withColumn("mix_source", F.coalesce(F.col("source").cast("string"), F.lit("")))
-        .withColumn("mix_tokens", tokens)
-        .withColumn("mix_place", place)
+    marked = documents.where(F.octet_length("text") > 0).select(
+        F.struct("*").alias("document"),
+        (document_form() if domain is None else domain).alias("mix_domain"),
+        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("mix_lang"),
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("mix_source"),
+        tokens.alias("mix_tokens"),
+        place.alias("mix_place"),
     )
     # Fine buckets of the seeded order: sums over them place the end of a prefix
     # without sorting a leaf, and only the bucket that holds it is sorted.
@@ -109,14 +112,12 @@ def mix_sources(
 
     placed = marked.join(plan, [*LEVELS]).withColumn("own_bucket", bucket(fine))
     inner = placed.where("own_bucket != bucket").withColumn("mix_copies", F.col("epochs") + (F.col("own_bucket") < F.col("bucket")).cast("int"))
-    upto = F.sum("mix_tokens").over(Window.partitionBy(*LEVELS).orderBy("mix_place", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    upto = F.sum("mix_tokens").over(Window.partitionBy(*LEVELS).orderBy("mix_place").rowsBetween(Window.unboundedPreceding, 0))
     edge = placed.where("own_bucket = bucket").withColumn("upto", F.col("before") + upto)
     edge = edge.withColumn("mix_copies", F.col("epochs") + (F.col("upto") <= F.col("rest")).cast("int")).drop("upto")
-    added = ["mix_place", "epochs", "rest", "width", "bucket", "before", "own_bucket"]
-    return inner.unionByName(edge).where("mix_copies > 0").drop(*added)
+    return inner.unionByName(edge).where("mix_copies > 0").select("document", *LEVELS, "mix_tokens", "mix_copies")
 
 
-def repeated_rows(mixture: DataFrame) -> DataFrame:
-    """Each row of a mixture as often as it is used, with the input's columns only."""
-    own = [c for c in mixture.columns if not c.startswith("mix_")]
-    return mixture.select(*own, F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))).alias("mix_copy")).drop("mix_copy")
+def repeated_documents(mixture: DataFrame) -> DataFrame:
+    """The documents of a mixture, each as often as it is used."""
+    return mixture.select("document", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select("document.*")
