@@ -19,5 +19,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table once and read it back, so later steps never recompute it."""
     spark = df.sparkSession
     path = new_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
