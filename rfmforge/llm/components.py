@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from rfmforge.llm.storage import stored
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, passes: int | None = None) -> DataFrame:
     """The smallest vertex reachable from each linked vertex: ``vertex``, ``root``.
 
+    With a number of ``passes`` the search ends early: vertices of one root are then
+    connected, but a component may still have several roots.
+
     ``links`` holds pairs ``a``, ``b`` of longs.  Each pass hangs all neighbours of
     a vertex under the smallest of them, first those above the vertex and then
     those below, until every component is one star.  The minimum is aggregated
@@ -32,11 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    before = state(edges)
+    for _ in range(passes or 0):
+        edges = hang(hang(edges, upper=True), upper=False)
+    before = state(edges) if passes is None else (0,)
     while before[0]:
         edges = stored(hang(hang(edges, upper=True), upper=False), "links")
         now = state(edges)
         if now == before:
             break
         before = now
-    return edges.select(F.col("a").alias("vertex"), F.col("b").alias("root")).unionByName(edges.select(F.col("b").alias("vertex"), F.col("b").alias("root")).distinct())
+    ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("vertex"), F.col("b").alias("root")), F.struct(F.col("b").alias("vertex"), F.col("b").alias("root")))))
+    return ends.groupBy("vertex").agg(F.min("root").alias("root"))

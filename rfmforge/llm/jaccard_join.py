@@ -147,7 +147,22 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH)
 
 
-def _measure(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _window_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """The whole sets of the ``needed`` documents: ``node`` and ``windows``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                names, sets = zip(*((_node(values), values.tobytes()) for _, values in _sets(part)), strict=True)
+                columns = [batch.column(0).slice(part.first_row, len(part)), pa.array(names, pa.int64()), pa.array(sets, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["first", "node", "windows"])
+
+    chosen = texts.join(needed.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = chosen.mapInArrow(pack, "first long, node long, windows binary").join(needed, ["node", "first"], "left_semi")
+    return stored(sets.dropDuplicates(["node"]).select("node", "windows"), "window-sets")
+
+
+def _measure(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Bounds of each pair's distance: ``a``, ``b``, ``low``, ``high`` and ``linked``.
 
     Sketches bound the distance from below, which settles most pairs.  The others
@@ -167,17 +182,6 @@ def _measure(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
     bounded = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(bound, "a long, b long, low double, open boolean"), "bounded-pairs")
     open_pairs = bounded.where("open").select("a", "b")
-    needed = open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "first"), "node")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                names, sets = zip(*((_node(values), values.tobytes()) for _, values in _sets(part)), strict=True)
-                columns = [batch.column(0).slice(part.first_row, len(part)), pa.array(names, pa.int64()), pa.array(sets, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["first", "node", "windows"])
-
-    sets = texts.mapInArrow(pack, "first long, node long, windows binary").join(needed, ["node", "first"], "left_semi")
-    sets = stored(sets.dropDuplicates(["node"]).select("node", "windows"), "window-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,8 +204,8 @@ def _measure(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _unsettled(regions: DataFrame, links: DataFrame) -> DataFrame:
-    """Regions whose documents are not all in one component yet, with ``root``."""
-    roots = connected_components(links).withColumnRenamed("vertex", "node")
+    """Regions whose documents are not all known to be connected yet, with ``root``."""
+    roots = connected_components(links, passes=1).withColumnRenamed("vertex", "node")
     rows = regions.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed_regions = rows.groupBy("region").agg(F.min("root").alias("low_root"), F.max("root").alias("high_root")).where("low_root != high_root")
     return stored(rows.join(mixed_regions.select("region"), "region", "left_semi"), "regions")
@@ -253,18 +257,19 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     nodes = usable.join(first, "node").where("doc_id = first").dropDuplicates(["node"])
     nodes = stored(nodes.select("node", "first", "n", "sketch", "regions"), "nodes")
 
-    regions = stored(_shared_regions(nodes), "regions").withColumn("low", F.lit(0.0)).withColumn("high", F.lit(1.0))
+    regions = stored(_shared_regions(nodes), "regions")
+    sets = _window_sets(texts, nodes.select("node", "first").join(regions.select("node").distinct(), "node"))
     links = None
     for _ in range(PIVOT_ROUNDS):
         pivots = regions.groupBy("region").agg(F.min("node").alias("pivot"))
         placed = regions.select("region", "node", *[c for c in regions.columns if c == "root"]).join(pivots, "region").where("node != pivot")
         pairs = placed.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-        measured = _measure(pairs, nodes, texts)
+        measured = _measure(pairs, nodes, sets)
         near = measured.where("linked").select("a", "b")
         links = near if links is None else links.unionByName(near)
         bounds = measured.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "low", "high")
         regions = _unsettled(placed.join(bounds, ["pivot", "node"]).select("region", "node", "low", "high"), links)
-    rest = _measure(_remaining_pairs(regions, nodes), nodes, texts)
+    rest = _measure(_remaining_pairs(regions, nodes), nodes, sets)
     links = links.unionByName(rest.where("linked").select("a", "b"))
 
     roots = connected_components(links).withColumnRenamed("vertex", "node")
