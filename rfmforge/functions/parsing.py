@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, because $ would also match before a final line break.
 # A plain decimal: optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A plain integer: optional sign and digits.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 # Accepted date layouts, in the order they are tried.
-DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-DATE_T_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-DATE_ONLY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+DATE_T_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+DATE_ONLY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

@@ -82,9 +82,11 @@ def calinski_harabasz_of(points: DataFrame, group: list[str], label: str = "labe
 def davies_bouldin_of(points: DataFrame, group: list[str], label: str = "label") -> DataFrame:
     """Davies-Bouldin index per group; NULL if fewer than 3 rows or 2 clusters."""
     a = assigned(points, label)
-    cs = _cluster_stats(points, group, label).select(*group, label, "_nj", *[f"_c_{z}" for z in Z])
+    spread = sum(F.col(f"_v_{z}") for z in Z).alias("_v")
+    cs = _cluster_stats(points, group, label).select(*group, label, "_nj", spread, *[f"_c_{z}" for z in Z])
     j = join_small(a, cs, group + [label])
-    dist = F.sqrt(sum((F.col(z) - F.col(f"_c_{z}")) ** 2 for z in Z))
+    # Identical points have a variance of exactly 0, but their mean can be rounded.
+    dist = F.when(F.col("_v") == 0, 0.0).otherwise(F.sqrt(sum((F.col(z) - F.col(f"_c_{z}")) ** 2 for z in Z)))
     s = j.groupBy(*group, label).agg(F.avg(dist).alias("_s"), F.first("_nj").alias("_nj"),
                                       *[F.first(f"_c_{z}").alias(f"_c_{z}") for z in Z])
     o = s.select(*group, F.col(label).alias("_lj"), F.col("_s").alias("_sj"),

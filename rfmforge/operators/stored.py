@@ -63,15 +63,17 @@ def latest_model_run(runs: DataFrame, model_name: str = "optimizer_v1") -> DataF
     best = r.groupBy("dataset_id").agg(F.max(F.struct("created_at", "id")).alias("_b")).select(
         "dataset_id", F.col("_b.id").alias("id"))
     j = r.join(best, ["dataset_id", "id"])
-    ok = F.try_parse_json("parameters").isNotNull()
     p = F.col("parameters")
+    # The parser ignores what follows a value; as an item of a list, the text must be one value alone.
+    alone = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
+    ok = F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
     return j.select(
         "dataset_id", F.col("id").alias("run_id"), "created_at", "silhouette_score",
         F.when(ok, F.get_json_object(p, "$.winner.model")).alias("winner_model"),
-        F.when(ok, F.get_json_object(p, "$.winner.composite_score").cast("double")).alias("winner_score"),
-        F.when(ok, F.get_json_object(p, "$.baseline_score").cast("double")).alias("baseline_score"),
-        F.when(ok, F.get_json_object(p, "$.gain").cast("double")).alias("gain"),
-        F.when(ok, F.get_json_object(p, "$.recommend").cast("boolean")).alias("recommend"),
+        F.when(ok, F.get_json_object(p, "$.winner.composite_score").try_cast("double")).alias("winner_score"),
+        F.when(ok, F.get_json_object(p, "$.baseline_score").try_cast("double")).alias("baseline_score"),
+        F.when(ok, F.get_json_object(p, "$.gain").try_cast("double")).alias("gain"),
+        F.when(ok, F.get_json_object(p, "$.recommend").try_cast("boolean")).alias("recommend"),
         F.when(ok, F.get_json_object(p, "$.reason")).alias("reason"),
         ok.alias("parse_ok"),
     )

@@ -25,7 +25,7 @@ def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     segs = seg.groupBy("dataset_id").agg(F.array_sort(F.collect_list(F.struct(
         F.col("revenue").alias("revenue"), "segment_label", "customers", "revenue_pct", "avg_spend", "avg_recency",
         "avg_frequency", "campaign", "client_campaign"))).alias("_s"))
-    segs = segs.select("dataset_id", F.reverse("_s").alias("segments"))
+    segs = segs.select("dataset_id", F.reverse("_s").alias("segment_details"))
     cohorts = reports.cohort_metrics(cs).select("dataset_id", F.struct(
         "at_risk_count", "at_risk_revenue", "at_risk_avg_recency", "dormant_count", "dormant_pct",
         "champion_count", "champion_avg_spend", "champion_freq_lift", "potential_count").alias("cohorts"))

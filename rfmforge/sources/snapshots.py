@@ -52,8 +52,8 @@ def read_partitioned(spark: SparkSession, path: str, partition: str = "dataset_i
     return df.withColumn(partition, F.col(partition).cast("bigint"))
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def append(df: DataFrame, path: str, mode: str = "append") -> None:
+    df.write.mode(mode).parquet(path)
 
 
 def commit_version(spark: SparkSession, df: DataFrame, table_dir: str, note: str = "") -> str:
@@ -78,11 +78,15 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(v["path"])
 
 
-def log_model_runs(runs: DataFrame, path: str) -> None:
-    """Append model-run log rows: dataset_id, model_name, parameters (text), silhouette_score."""
+def log_model_runs(runs: DataFrame, path: str, mode: str = "append") -> None:
+    """Append model-run log rows: dataset_id, model_name, parameters (text), silhouette_score.
+
+    With ``mode="overwrite"`` a folder that belongs to one batch is replaced, so a
+    replayed batch adds no rows.
+    """
     cols = runs.select(
         F.col("dataset_id").cast("bigint"), F.col("model_name").cast("string"),
         F.col("parameters").cast("string"), F.col("silhouette_score").cast("double"),
         F.localtimestamp().alias("created_at"),
     )
-    append(cols, path)
+    append(cols, path, mode)
