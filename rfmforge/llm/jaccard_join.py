@@ -133,6 +133,13 @@ def _shared_regions(nodes: DataFrame) -> DataFrame:
     return rows.repartition("region").sortWithinPartitions("region").mapInArrow(keep, "region long, node long")
 
 
+def _different_regions(regions: DataFrame) -> DataFrame:
+    """One region of each set of documents; similar texts share many windows, whose regions are the same."""
+    content = [F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(i), "node")).alias(f"content_{i}") for i in range(2))]
+    chosen = regions.groupBy("region").agg(*content).groupBy("size", "content_0", "content_1").agg(F.min("region").alias("region"))
+    return regions.join(chosen.select("region"), "region", "left_semi")
+
+
 def _distance_bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """At least how many windows only one of two documents has, from their sketches."""
     return np.abs(a.astype(np.int16) - b.astype(np.int16)).sum(-1, dtype=np.int64)
@@ -257,7 +264,7 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     nodes = usable.join(first, "node").where("doc_id = first").dropDuplicates(["node"])
     nodes = stored(nodes.select("node", "first", "n", "sketch", "regions"), "nodes")
 
-    regions = stored(_shared_regions(nodes), "regions")
+    regions = stored(_different_regions(stored(_shared_regions(nodes), "shared-windows")), "regions")
     sets = _window_sets(texts, nodes.select("node", "first").join(regions.select("node").distinct(), "node"))
     links = None
     for _ in range(PIVOT_ROUNDS):
