@@ -2,7 +2,8 @@
 
 A text is cut where no token can cross, and the library encodes each distinct
 chunk once per worker.  Words repeat so often that most of a text is then
-looked up, and the ids equal those of one call over the whole text.
+looked up, and the ids equal those of one call over the whole text.  New chunks
+can be cut again into pieces, which repeat even where names and numbers do not.
 """
 
 from __future__ import annotations
@@ -40,16 +41,34 @@ def split_at_whitespace(text: str) -> list[bytes]:
 
 
 class ChunkEncoder:
-    """Encodes texts to packed ids: four little-endian bytes per id."""
+    """Encodes texts to packed ids: four little-endian bytes per id.
 
-    def __init__(self, tokenizer_json: str, split: Callable[[str], list]):
+    ``pieces`` cuts a chunk where no token can cross either.  With
+    ``special_tokens``, a text that spells a special token gets its id.
+    """
+
+    def __init__(self, tokenizer_json: str, split: Callable[[str], list], pieces: Callable[[bytes], list] | None = None, special_tokens: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = not special_tokens
         self._split = split
+        self._pieces = pieces
         self._known: dict = {}
+        self._known_pieces: dict = {}
 
     def _learn(self, chunks: set) -> dict:
+        if self._pieces is None:
+            return self._ask(chunks)
+        cut = {c: self._pieces(c) for c in chunks}
+        known = self._known_pieces
+        learnt = self._ask({p for parts in cut.values() for p in parts if p not in known})
+        out = {c: b"".join([known[p] if p in known else learnt[p] for p in parts]) for c, parts in cut.items()}
+        if len(known) + len(learnt) > MAX_REMEMBERED:
+            known.clear()
+        known.update((p, ids) for p, ids in learnt.items() if len(p) <= LONGEST_REMEMBERED)
+        return out
+
+    def _ask(self, chunks: set) -> dict:
         new = list(chunks)
         texts = [c.decode() if isinstance(c, bytes) else c for c in new]
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -72,6 +91,6 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=2)
-def shared_encoder(tokenizer_json: str, split: Callable[[str], list]) -> ChunkEncoder:
+def shared_encoder(tokenizer_json: str, split: Callable[[str], list], pieces: Callable[[bytes], list] | None = None, special_tokens: bool = False) -> ChunkEncoder:
     """The worker's encoder, kept between tasks with what it has learnt."""
-    return ChunkEncoder(tokenizer_json, split)
+    return ChunkEncoder(tokenizer_json, split, pieces, special_tokens)

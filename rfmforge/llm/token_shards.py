@@ -8,6 +8,8 @@ make ``access``, ``count`` and ``find`` cost a few lookups per plane.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -25,6 +27,23 @@ SHARD_TOKENS = 1 << 18
 _HEADER = struct.Struct("<4sIQ")
 _MAGIC = b"WVM1"
 _STEP = 64
+# The words of a common family of lower-casing tokenizers, and the same for ASCII text.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_ASCII_WORDS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+
+def ascii_words(chunk: bytes) -> list[bytes]:
+    """The words of an ASCII chunk in lower case; others, and possible special tokens, stay whole."""
+    return _ASCII_WORDS.findall(chunk.lower()) if chunk.isascii() and b"<|" not in chunk else [chunk]
+
+
+def _cuts_into_words(tokenizer_json: str) -> bool:
+    """Whether the tokenizer lowers its input, encodes each match of ``_WORDS`` by itself and marks special tokens by ``<|``."""
+    described = json.loads(tokenizer_json)
+    steps = [described.get(part) or {} for part in ("normalizer", "pre_tokenizer")]
+    lowers = any(s["type"] == "Lowercase" for s in steps[0].get("normalizers", []))
+    marked = all("<|" in token["content"] for token in described.get("added_tokens", []))
+    return lowers and marked and any(s.get("pattern") == {"Regex": _WORDS} for s in steps[1].get("pretokenizers", []))
 
 
 class WaveletMatrix:
@@ -129,15 +148,16 @@ def write_shards(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
     """Encode every whole text, end it with ``end_id`` and store shards at ``path``.
 
     Shards follow ascending document ids, null ids first.  A null or empty text
-    is the end id alone.  Rows with equal ids are each stored, in the order of
+    is the end id alone, and a text that spells a special token gets its id.  Rows with equal ids are each stored, in the order of
     their texts' hashes.  A shard closes after the document that takes it to
     ``SHARD_TOKENS`` ids.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    pieces = ascii_words if _cuts_into_words(tokenizer_json) else None
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(shared.value, split_at_whitespace)
+        encoder = shared_encoder(shared.value, split_at_whitespace, pieces, special_tokens=True)
         part = TaskContext.get().partitionId()
         ids: list[bytes] = []
         docs: list[int | None] = []

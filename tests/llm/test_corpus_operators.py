@@ -4,6 +4,7 @@ All texts, addresses and credentials here are made up for the tests.
 """
 
 import collections
+import os
 import re
 
 import numpy as np
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from rfmforge.llm import byte_bpe, jaccard_join, nearest_vectors, personal_data, quality_model, quality_rules
 from rfmforge.llm import repeated_text, secret_scan, source_mixing, token_shards
+from rfmforge.llm.chunk_encoder import ChunkEncoder, split_at_whitespace
 from rfmforge.llm.storage import new_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -259,3 +261,14 @@ def test_quality_model_separates_held_out_texts(spark):
     scores = {i: r["score"] for i, r in _by_id(quality_model.score_documents(docs, quality_model.train(docs, labels))).items()}
     assert sum((scores[i] >= 0.5) == (i % 2 == 1) for i in range(300, 400)) >= 95
     assert scores[1000] == scores[1001] and 0 <= scores[1000] <= 1
+
+
+def test_chunked_ids_equal_one_call_of_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
+        tokenizer_json = f.read()
+    # Invented texts with special tokens, apostrophes, control and combining characters.
+    texts = ["a<|endoftext|>b it's 'sorry '''s x_1\x1cA-B", "E\u0301a Ab\u00a0c \x00 ok", "ID42,x9 id42;X9 " * 3, " \n"]
+    encoder = ChunkEncoder(tokenizer_json, split_at_whitespace, token_shards.ascii_words, special_tokens=True)
+    plain = Tokenizer.from_str(tokenizer_json)
+    for text in texts * 2:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
