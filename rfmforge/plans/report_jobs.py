@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rfmforge.operators import cleaning, metrics, naming, reports, rfm as rfm_ops, scoring, silhouette as sil
+from rfmforge.operators import cleaning, metrics, migration, naming, reports, rfm as rfm_ops, scoring, silhouette as sil
 from rfmforge.operators import snapshot, standardize as std
 from rfmforge.sources.tables import read_table
 
@@ -164,3 +164,7 @@ def silhouette(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_silhouette(spark: SparkSession, root: str, probes: int = 10_000) -> DataFrame:
     return sil.approx_silhouette(_cs(spark, root), probes)
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    return migration.segment_migration(_cs(spark, root), read_table(spark, root, "datasets"))

@@ -86,6 +86,16 @@ def test_ward_matches_greedy_merging(points):
     assert checked > 5
 
 
+def test_ward_gives_k_clusters_when_points_repeat(spark):
+    rows = [(1, f"c{i}", float(i % 2), 0.0, 0.0) for i in range(7)] + [(2, "a", 0.0, 0.0, 0.0), (2, "b", 0.0, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "dataset_id long, customer_id string, z_recency double, z_frequency double, z_monetary double")
+    got = ward(df, ["dataset_id"], Z, [2, 4]).toPandas()
+    assert got.groupby(["dataset_id", "k"]).cluster_id.nunique().to_dict() == {(1, 2): 2, (1, 4): 4, (2, 2): 2}
+    assert len(got) == 7 * 2 + 2
+    mixed = got.merge(df.toPandas(), on=["dataset_id", "customer_id"]).groupby(["dataset_id", "k", "cluster_id"]).z_recency.nunique()
+    assert (mixed == 1).all()
+
+
 def _brute_dbscan(x, ids, eps, ms):
     d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
     nb = d <= eps
