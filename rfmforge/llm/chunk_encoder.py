@@ -43,14 +43,16 @@ def split_at_whitespace(text: str) -> list[bytes]:
 class ChunkEncoder:
     """Encodes texts to packed ids: four little-endian bytes per id.
 
-    ``pieces`` cuts a chunk where no token can cross either.  With
+    ``pieces`` cuts a chunk into words as the tokenizer's model receives them, or
+    gives None for a chunk that needs the tokenizer's other steps too.  With
     ``special_tokens``, a text that spells a special token gets its id.
     """
 
-    def __init__(self, tokenizer_json: str, split: Callable[[str], list], pieces: Callable[[bytes], list] | None = None, special_tokens: bool = False):
+    def __init__(self, tokenizer_json: str, split: Callable[[str], list], pieces: Callable[[bytes], list | None] | None = None, special_tokens: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = not special_tokens
+        self._model = self._tokenizer.model
         self._split = split
         self._pieces = pieces
         self._known: dict = {}
@@ -61,14 +63,18 @@ class ChunkEncoder:
             return self._ask(chunks)
         cut = {c: self._pieces(c) for c in chunks}
         known = self._known_pieces
-        learnt = self._ask({p for parts in cut.values() for p in parts if p not in known})
-        out = {c: b"".join([known[p] if p in known else learnt[p] for p in parts]) for c, parts in cut.items()}
+        learnt = self._ask({c for c, parts in cut.items() if parts is None and c not in known})
+        new = {p for parts in cut.values() for p in parts or () if p not in known}
+        learnt |= {p: np.array([t.id for t in self._model.tokenize(p.decode())], "<u4").tobytes() for p in new}
+        out = {c: b"".join([known[p] if p in known else learnt[p] for p in parts or (c,)]) for c, parts in cut.items()}
         if len(known) + len(learnt) > MAX_REMEMBERED:
             known.clear()
         known.update((p, ids) for p, ids in learnt.items() if len(p) <= LONGEST_REMEMBERED)
         return out
 
     def _ask(self, chunks: set) -> dict:
+        if not chunks:
+            return {}
         new = list(chunks)
         texts = [c.decode() if isinstance(c, bytes) else c for c in new]
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -91,6 +97,6 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=2)
-def shared_encoder(tokenizer_json: str, split: Callable[[str], list], pieces: Callable[[bytes], list] | None = None, special_tokens: bool = False) -> ChunkEncoder:
+def shared_encoder(tokenizer_json: str, split: Callable[[str], list], pieces: Callable[[bytes], list | None] | None = None, special_tokens: bool = False) -> ChunkEncoder:
     """The worker's encoder, kept between tasks with what it has learnt."""
     return ChunkEncoder(tokenizer_json, split, pieces, special_tokens)

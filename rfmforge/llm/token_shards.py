@@ -32,9 +32,11 @@ _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ASCII_WORDS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
-def ascii_words(chunk: bytes) -> list[bytes]:
-    """The words of an ASCII chunk in lower case; others, and possible special tokens, stay whole."""
-    return _ASCII_WORDS.findall(chunk.lower()) if chunk.isascii() and b"<|" not in chunk else [chunk]
+def ascii_words(chunk: bytes) -> list[bytes] | None:
+    """The words of a chunk of visible ASCII in lower case; None for others and for possible special tokens."""
+    if b"<|" in chunk or not chunk.isascii() or not chunk.decode().isprintable():
+        return None
+    return _ASCII_WORDS.findall(chunk.lower())
 
 
 def _cuts_into_words(tokenizer_json: str) -> bool:
