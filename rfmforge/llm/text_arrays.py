@@ -143,8 +143,9 @@ def shingles(part: TextSlice, size: int, fold_case: bool = True) -> tuple[np.nda
     whole = (left >= size) | (np.arange(n) == firsts[words.text])
     length = np.minimum(left, size).astype(np.uint64)
     values, text = mixed(total + length * _WORD_WEIGHTS[size])[whole], words.text[whole]
-    order = np.lexsort((values, text))
-    values, text = values[order], text[order]
+    ends = np.searchsorted(text, np.arange(len(part) + 1))
+    for start, end in zip(ends[:-1], ends[1:], strict=True):
+        values[start:end].sort()
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
     return values[new], text[new]
