@@ -24,10 +24,13 @@ def kmeans(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 
 
 def elbow_curve(spark: SparkSession, root: str, max_k: int = 10, restarts: int = 10, seed: int = 42) -> DataFrame:
-    """Best-of-restarts inertia for k = 2..min(max_k, n) per snapshot, with the chord elbow."""
+    """Best-of-restarts inertia for k = 1..min(max_k, n) per snapshot, with the chord elbow.
+
+    At k = 1 the inertia is the total sum of squares, whatever the start.
+    """
     z = standardize_snapshots(read_table(spark, root, "customer_segments"))
-    _, cents = km.fit(z, ["dataset_id"], ["customer_id"], Z, [(k, r) for k in range(2, max_k + 1)
-                                                              for r in range(restarts)], seed)
+    runs = [(1, 0), *((k, r) for k in range(2, max_k + 1) for r in range(restarts))]
+    _, cents = km.fit(z, ["dataset_id"], ["customer_id"], Z, runs, seed)
     curve = cents.groupBy("dataset_id", "k").agg(F.first("inertia").alias("inertia")).checkpoint(eager=True)
     return curve.join(km.chord_elbow(curve, ["dataset_id"]), "dataset_id").select(
         "dataset_id", "k", "inertia", "elbow_k")
