@@ -31,12 +31,24 @@ CLASSES = [
     (re.compile(r"[0-9A-F]+|[0-9a-f]+"), 3.0),
     (re.compile(r"[A-Z2-7]+=*"), 3.7),
     (re.compile(r"(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9+/_=-]+"), 3.9),
+    (re.compile(r"(?=.*[a-z])(?=.*[0-9])[a-z0-9+/_=-]+"), 3.5),
+    (re.compile(r"(?=.*[A-Z])(?=.*[0-9])[A-Z0-9+/_=-]+"), 3.5),
+    (re.compile(r"(?=.*[a-z])(?=.*[A-Z])[A-Za-z+/_=-]+"), 3.7),
 ]
-# Long strings that are no secrets: plain numbers, words joined by marks, UUIDs and file paths.
+# Words that CamelCase names hold although they are short or have no vowel.
+_SHORT = "As|At|By|Id|If|In|Is|My|No|Of|On|Or|To|Up|Css|Html|Http|Https|Sql|Str|Xml"
+# Long strings that are no secrets: plain numbers, words joined by marks, words and numbers
+# joined by marks, CamelCase names, UUIDs and file paths.
 ALLOWED = [
     re.compile(r"[0-9]+"),
-    re.compile(r"[A-Za-z]?[a-z]*(?:[-_/=+]+[A-Za-z]?[a-z]*)*"),
-    re.compile(r"[A-Z]+(?:[-_/=+]+[A-Z]*)*"),
+    re.compile(r"[A-Z]?[a-z]*(?:[-_/=+][A-Z]?[a-z]*)*"),
+    re.compile(r"[A-Z]+(?:[-_/=+][A-Z]*)*"),
+    re.compile(r"(?:[a-z]*[0-9]*|[0-9]+[a-z]{1,2})(?:[-_/=+](?:[a-z]*[0-9]*|[0-9]+[a-z]{1,2}))*"),
+    re.compile(r"(?:[A-Z]*[0-9]*|[0-9]+[A-Z]{1,2})(?:[-_/+](?:[A-Z]*[0-9]*|[0-9]+[A-Z]{1,2}))+"),
+    re.compile(
+        r"(?:[-_/=+]|(?<![A-Za-z])[a-z]+(?![a-z])|[A-Z]+(?![A-Za-z])"
+        rf"|[A-Z]*(?:{_SHORT})(?![a-z])|[A-Z]+(?=[a-z]*[aeiouy]|(?<=[AEIOUY]))[a-z]{{2,}}(?![a-z]))*"
+    ),
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
     re.compile(r"/?(?:[a-z0-9_-]{1,20}/)+[A-Za-z0-9_-]{0,20}"),
 ]

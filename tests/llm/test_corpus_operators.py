@@ -176,6 +176,24 @@ def test_secrets_by_form_and_by_entropy(spark):
     }
 
 
+# The secrets are made up for this test.
+@pytest.mark.parametrize(
+    ("secret", "harmless"),
+    [
+        ("key-x8k2m9q4w7z1p5v3t6r0b8n2j4h7g1d5", "release-notes-for-version2-of-march-15th-2024"),
+        ("X8K2M9Q4W7Z1P5V3T6R0B8N2J4H9", "ORDER-FORM-2024-PART-17-SECTION-B-COPY-3"),
+        ("qRzLmXvKpTbWsYhNcDfGjQwZxVkM", "getHttpHeadersOfAllUploadedDocumentsById"),
+    ],
+)
+def test_random_strings_of_every_alphabet_are_secrets(secret, harmless):
+    assert secret_scan.scan(f"use {secret} here") == [(4, 3, 4 + len(secret))]
+    assert secret_scan.scan(f"use {harmless} here") == []
+
+
+def test_long_rows_of_marks_are_judged_at_once():
+    assert secret_scan.scan("-" * 5000 + "9A") == secret_scan.scan("a-" * 2000 + "9A") == []
+
+
 def test_window_entropy_equals_direct_computation():
     text = "aabbccddeeffgghh0123456789abcdefXYZ"
 
