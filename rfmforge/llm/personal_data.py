@@ -3,8 +3,8 @@
 Four patterns find e-mail and IP addresses, card and phone numbers.  What they
 find then serves as seeds: the words before a seed are a context pattern, and a
 pattern that mostly precedes personal data vouches for unknown identifiers that
-follow it elsewhere.  Trust flows between patterns and identifiers for a few
-rounds, and identifiers behind well-trusted patterns are reported too.
+follow it elsewhere.  These serve as seeds for their other patterns in the next
+of a few rounds, and all identifiers behind trusted patterns are reported too.
 """
 
 from __future__ import annotations
@@ -100,18 +100,25 @@ def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     ``mentions`` holds ``pattern``, ``value`` and ``known``.  A pattern's trust is
     the mean score of the distinct values it precedes, with one doubtful value
-    added; an unknown value's score is the trust of its best pattern.  A pattern
-    needs ``LEAST_SEEDS`` known values of its own.
+    added.  Known values score 1; an unknown value scores the trust of the best
+    other pattern that is already trusted, so no pattern vouches for itself.  A
+    pattern needs ``LEAST_SEEDS`` values with a score.
     """
     edges = stored(mentions.where("pattern is not null").groupBy("pattern", "value").agg(F.max("known").alias("known")), "context-edges")
     scored = edges.withColumn("score", F.col("known").cast("double"))
-    trust = None
-    for _ in range(rounds):
+    for step in range(rounds):
         mean = F.sum("score") / (F.count("*") + 1)
-        trust = scored.groupBy("pattern").agg(mean.alias("trust"), F.sum(F.col("known").cast("int")).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-        best = edges.where("not known").join(trust, "pattern").groupBy("value").agg(F.max("trust").alias("best"))
-        scored = edges.join(best, "value", "left").withColumn("score", F.when(F.col("known"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))))
-    return trust.where(F.col("trust") >= LEAST_TRUST).select("pattern")
+        trust = scored.groupBy("pattern").agg(mean.alias("trust"), F.count_if(F.col("score") > 0).alias("seeds"))
+        trusted = stored(trust.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("trust") >= LEAST_TRUST)).select("pattern", "trust"), "trusted-patterns")
+        if step == rounds - 1:
+            break
+        vouched = edges.where("not known").join(trusted, "pattern")
+        best = vouched.groupBy("value").agg(F.max(F.struct("trust", "pattern")).alias("best"))
+        second = vouched.join(best, "value").where("pattern != best.pattern").groupBy("value").agg(F.max("trust").alias("second"))
+        other = F.when(F.col("pattern") == F.col("best.pattern"), F.col("second")).otherwise(F.col("best.trust"))
+        score = F.when(F.col("known"), 1.0).otherwise(F.coalesce(other, F.lit(0.0)))
+        scored = edges.join(best, "value", "left").join(second, "value", "left").select("pattern", "value", score.alias("score"))
+    return trusted.select("pattern")
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

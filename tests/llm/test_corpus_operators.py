@@ -148,6 +148,14 @@ def test_personal_data_by_form_and_by_context(spark):
     assert values(49) == [("email", "a@b.c")]
 
 
+def test_patterns_are_trusted_by_others_only(spark):
+    mixed = [("order no", f"known{i}", True) for i in range(45)] + [("order no", f"part{i}", False) for i in range(55)]
+    first = [("member id", f"mail{i}", True) for i in range(200)] + [("member id", f"id{i}", False) for i in range(20)]
+    second = [("signed by", f"id{i}", False) for i in range(20)] + [("signed by", "new", False)]
+    mentions = spark.createDataFrame(mixed + first + second, "pattern string, value string, known boolean")
+    assert {r["pattern"] for r in personal_data.trusted_patterns(mentions).collect()} == {"member id", "signed by"}
+
+
 def test_similar_documents_equal_brute_force(documents, no_documents, texts):
     sets = {}
     for i, text in enumerate(texts):
