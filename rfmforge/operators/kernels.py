@@ -2,7 +2,7 @@
 
 Spark partitions and shuffles the work; each call sees one bounded group
 (a dataset below a size limit, a block of points, or a set of weighted
-micro-clusters) and returns plain arrays.
+clusters) and returns plain arrays.
 """
 
 from __future__ import annotations
@@ -72,6 +72,26 @@ def distance_sums(px: np.ndarray, tx: np.ndarray, tlab: np.ndarray) -> tuple[np.
     return labels, d @ onehot, onehot.sum(axis=0)
 
 
+def cheapest_merges(x: np.ndarray, xw: np.ndarray, y: np.ndarray, yw: np.ndarray, own: np.ndarray,
+                    rows: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """For each weighted point of ``x``, the lowest Ward cost of a merge with one of ``y``, and its index.
+
+    ``own`` is the point's own index in ``y``, or -1; ties go to the lowest index.
+    """
+    cost, at = np.empty(len(x)), np.empty(len(x), dtype=int)
+    for i in range(0, len(x), rows):
+        part, w = x[i:i + rows], xw[i:i + rows, None]
+        d2 = np.zeros((len(part), len(y)))
+        for j in range(x.shape[1]):
+            d2 += (part[:, j, None] - y[None, :, j]) ** 2
+        d2 *= w * yw / (w + yw)
+        known = np.flatnonzero(own[i:i + rows] >= 0)
+        d2[known, own[i:i + rows][known]] = np.inf
+        at[i:i + rows] = d2.argmin(axis=1)
+        cost[i:i + rows] = d2[np.arange(len(part)), at[i:i + rows]]
+    return cost, at
+
+
 def ward_tree(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ward agglomeration of weighted points by the nearest-neighbour chain.
 

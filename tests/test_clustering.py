@@ -203,13 +203,23 @@ def test_distributed_mixture_recovers_planted_clusters(spark):
     assert ari > 0.99
 
 
-def test_ward_micro_cluster_path_runs_and_is_flagged(points):
+def test_ward_rounds_give_the_same_clusters_as_one_task(spark):
+    rng = np.random.default_rng(8)
+    far = np.array([[40.0, 0, 0], [0, 50, 0], [41, 1, 0]])
+    rows = [(1, f"c{i:03d}", *map(float, p)) for i, p in enumerate(np.vstack([rng.normal(size=(80, 3)), far]))]
+    df = spark.createDataFrame(rows, "dataset_id long, customer_id string, z_recency double, z_frequency double, z_monetary double")
+    keys = ["dataset_id", "k", "customer_id"]
+    whole = ward(df, ["dataset_id"], Z, [2, 3]).toPandas().sort_values(keys)
+    rounds = ward(df, ["dataset_id"], Z, [2, 3], limit=60, block_rows=45).toPandas().sort_values(keys)
+    assert rounds[[*keys, "cluster_id"]].to_numpy().tolist() == whole[[*keys, "cluster_id"]].to_numpy().tolist()
+
+
+def test_ward_rounds_on_stored_customers(points):
     small = points.where(F.col("dataset_id") <= 12)
-    got = ward(small, ["dataset_id"], Z, [3], limit=25).toPandas()
     n = small.toPandas().groupby("dataset_id").size()
+    distinct = small.select("dataset_id", *Z).distinct().groupBy("dataset_id").count().toPandas()["count"].max()
+    got = ward(small, ["dataset_id"], Z, [3], limit=int(distinct * 0.7)).toPandas()
     assert set(got.dataset_id) == set(n[n >= 3].index)
-    big = got[~got.exact]
-    assert len(big) > 0
     for ds, g in got.groupby("dataset_id"):
         assert sorted(g.cluster_id.unique()) == list(range(min(3, len(g))))
         assert len(g) == n[ds]
