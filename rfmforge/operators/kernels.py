@@ -7,6 +7,8 @@ clusters) and returns plain arrays.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 
 
@@ -26,21 +28,24 @@ def init_distinct(x: np.ndarray, u: np.ndarray, k: int,
     return uniq[order[:k]].copy()
 
 
-def lloyd(x: np.ndarray, centers: np.ndarray, max_iter: int = 300) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def lloyd(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lloyd iterations to a fixed point: labels stop changing.
 
     Returns ``(labels, d2, centers)``; ties go to the lowest cluster index and
     an empty cluster is re-seeded with the point farthest from its centre.
+    Every step lowers the inertia, so only rounding can bring back an earlier
+    labelling; that ends the iterations too.
     """
     k = len(centers)
-    prev = None
+    seen: set[bytes] = set()
     c = centers.astype(float).copy()
-    for _ in range(max_iter):
+    while True:
         d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
         lab = d2.argmin(axis=1)
-        if prev is not None and np.array_equal(lab, prev):
+        mark = blake2b(lab.tobytes(), digest_size=16).digest()
+        if mark in seen:
             break
-        prev = lab
+        seen.add(mark)
         counts = np.bincount(lab, minlength=k)
         sums = np.zeros_like(c)
         np.add.at(sums, lab, x)
@@ -53,7 +58,6 @@ def lloyd(x: np.ndarray, centers: np.ndarray, max_iter: int = 300) -> tuple[np.n
                 break
             c[j] = x[far]
             own[far] = 0.0
-            prev = None
     d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
     lab = d2.argmin(axis=1)
     return lab, d2[np.arange(len(x)), lab], c

@@ -118,7 +118,7 @@ def initial_centroids(points: DataFrame, group: list[str], key: list[str], featu
 
 
 def lloyd(points: DataFrame, cents: DataFrame, group: list[str], features: list[str],
-          max_iter: int = 100, tol: float = 1e-10, broadcast: bool | None = None) -> DataFrame:
+          tol: float = 1e-10, broadcast: bool | None = None) -> DataFrame:
     """Iterate assignment and mean steps until no centroid moves more than ``tol``.
 
     Each step is one job over the points (assignment, means and movement in
@@ -127,7 +127,7 @@ def lloyd(points: DataFrame, cents: DataFrame, group: list[str], features: list[
     nf = len(features)
     ks = cents.select(*group, "run", "k").distinct().checkpoint(eager=True)
     cols = [*group, "run", "k", "cluster_id", *[f"c{i}" for i in range(nf)], "_mv"]
-    for _ in range(max_iter):
+    while True:
         m = _means(assign(points, cents, group, features, broadcast), group, features)
         m = m.join(F.broadcast(ks) if broadcast else ks, group + ["run"]).checkpoint(eager=True)
         state = m.groupBy(*group, "run", "k").agg(
@@ -135,7 +135,7 @@ def lloyd(points: DataFrame, cents: DataFrame, group: list[str], features: list[
             F.max_by(F.struct(*[F.col(f"_far{i}").alias(f"c{i}") for i in range(nf)]), "_fard").alias("_far"),
             F.max("_fard").alias("_fard"),
         )
-        reseed = state.where((F.col("_present") < F.col("k")) & (F.col("_fard") > 0)).select(
+        reseed = state.where((F.col("_present") < F.col("k")) & (F.col("_fard") > tol * tol)).select(
             *group, "run", "k",
             F.array_min(F.array_except(F.sequence(F.lit(0), F.col("k") - 1), F.col("_ids"))).alias("cluster_id"),
             *[F.col(f"_far.c{i}").alias(f"c{i}") for i in range(nf)],
@@ -149,8 +149,7 @@ def lloyd(points: DataFrame, cents: DataFrame, group: list[str], features: list[
     return cents
 
 
-def _local_fit_fn(group: list[str], key: list[str], features: list[str], runs: list[tuple[int, int]],
-                  max_iter: int):
+def _local_fit_fn(group: list[str], key: list[str], features: list[str], runs: list[tuple[int, int]]):
     from rfmforge.operators.kernels import distinct_points, init_distinct, lloyd as np_lloyd
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -162,7 +161,7 @@ def _local_fit_fn(group: list[str], key: list[str], features: list[str], runs: l
             if n < k:
                 continue
             c0 = init_distinct(x, pdf[f"_u{restart}"].to_numpy(dtype=float), k, distinct)
-            lab, d2, _ = np_lloyd(x, c0, max_iter)
+            lab, d2, _ = np_lloyd(x, c0)
             inertia = float(d2.sum())
             if k not in best or (inertia, restart) < best[k][:2]:
                 best[k] = (inertia, restart, lab, d2)
@@ -187,7 +186,7 @@ def _local_fit_fn(group: list[str], key: list[str], features: list[str], runs: l
 
 
 def fit(points: DataFrame, group: list[str], key: list[str], features: list[str],
-        runs: list[tuple[int, int]], seed: int = 42, max_iter: int = 300,
+        runs: list[tuple[int, int]], seed: int = 42,
         local_limit: int = LOCAL_LIMIT) -> tuple[DataFrame, DataFrame]:
     """Fit every ``(k, restart)`` of ``runs`` for every group.
 
@@ -213,12 +212,12 @@ def fit(points: DataFrame, group: list[str], key: list[str], features: list[str]
         [pts.schema[c] for c in group + key]
         + [T.StructField("k", T.IntegerType()), T.StructField("cluster_id", T.IntegerType()),
            T.StructField("d2", T.DoubleType()), T.StructField("inertia", T.DoubleType())])
-    labels = spread(local_pts, group).groupBy(*group).applyInPandas(_local_fit_fn(group, key, features, runs, max_iter), schema)
+    labels = spread(local_pts, group).groupBy(*group).applyInPandas(_local_fit_fn(group, key, features, runs), schema)
 
     if n_large:
         big_pts = pts.join(F.broadcast(large), group, "left_semi")
         cents = initial_centroids(big_pts, group, key, features, runs_literal(runs), seed).checkpoint(eager=True)
-        cents = lloyd(big_pts, cents, group, features, max_iter, broadcast=True)
+        cents = lloyd(big_pts, cents, group, features, broadcast=True)
         restart_of = F.element_at(F.array(*[F.lit(r) for _, r in runs]), F.col("run") + 1)
         k_of = F.element_at(F.array(*[F.lit(k) for k, _ in runs]), F.col("run") + 1)
         a = assign(big_pts, cents, group, features, True).withColumns({"k": k_of, "restart": restart_of})

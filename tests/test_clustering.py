@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rfmforge.operators import kmeans as km
 from rfmforge.operators.dbscan import dbscan, dbscan_distributed
 from rfmforge.operators.gmm import gmm
+from rfmforge.operators.kernels import lloyd
 from rfmforge.operators.metrics import adjusted_rand_of
 from rfmforge.operators.silhouette import silhouette_of, stored_points
 from rfmforge.operators.standardize import standardize
@@ -53,6 +54,13 @@ def test_kmeans_distributed_path_is_converged(spark, points):
     assert (ari["ari"] > 0.999).all()
 
 
+def test_kmeans_goes_on_until_no_label_changes():
+    x = np.arange(4000.0)[:, None]
+    labels, _, _ = lloyd(x, x[:30])
+    means = np.stack([x[labels == j].mean(axis=0) for j in range(30)])
+    assert (((x[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).all()
+
+
 def _naive_ward(x, k):
     clusters = [[i] for i in range(len(x))]
     while len(clusters) > k:
