@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmforge.llm import byte_bpe, jaccard_join, nearest_vectors, personal_data, quality_model, quality_rules, secret_scan, source_mixing, token_shards
+from rfmforge.llm import byte_bpe, importance_resampling, jaccard_join, lexical_search, nearest_vectors, personal_data
+from rfmforge.llm import quality_model, quality_rules, secret_scan, source_mixing, token_shards
+from rfmforge.llm.repeated_passages import remove_repeated_passages
 from rfmforge.llm.repeated_text import remove_repeats
 from rfmforge.llm.storage import new_path
 from rfmforge.sources.tables import read_table
@@ -108,3 +110,20 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the long strings that occur elsewhere too."""
     cleaned = remove_repeats(read_table(spark, root, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark texts and draw a quarter of them."""
+    drawn = importance_resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that share most with each benchmark text, to find what may have leaked into the corpus."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the word passages that occur elsewhere too."""
+    cleaned = remove_repeated_passages(read_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

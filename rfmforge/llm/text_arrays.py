@@ -22,6 +22,8 @@ _BASE = 0x9E3779B97F4A7C15
 _WORD_WEIGHTS = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# ASCII characters other than letters and digits.
+IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -98,6 +100,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
+class RunHashes:
+    """64-bit hashes of runs of neighbouring values, equal for equal runs wherever they stand."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        up, self._down = _powers.upto(len(values) + 1)
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[: len(values)], out=self._sums[1:])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[ends] - self._sums[starts]) * self._down[starts])
+
+
 @dataclass
 class Words:
     """Words of a slice in order: byte spans and the slice's text that holds each."""
@@ -107,9 +121,9 @@ class Words:
     text: np.ndarray
 
 
-def words_of(part: TextSlice) -> Words:
-    """Maximal runs of bytes other than space and U+0009 to U+000D."""
-    inside = ~_IS_SPACE[part.data]
+def words_of(part: TextSlice, separators: np.ndarray = _IS_SPACE) -> Words:
+    """Maximal runs of bytes that do not separate words: by default, all but space and U+0009 to U+000D."""
+    inside = ~separators[part.data]
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
