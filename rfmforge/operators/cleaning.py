@@ -45,7 +45,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     Columns: dataset_id, line_no, customer_id (as written), transaction_date
     (timestamp_ntz), amount (double, refunds kept), season (as written).
     Datasets without any valid line are simply absent; see
-    :func:`failed_datasets` for the report.
+    :func:`failures_of` for the report.
     """
     t = typed_lines(raw)
     return t.where(
@@ -77,13 +77,9 @@ def validation_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def failed_datasets(raw: DataFrame) -> DataFrame:
-    """Datasets with no valid line, with the reason, for the error report."""
-    return (
-        validation_report(raw)
-        .where(F.col("valid_rows") == 0)
-        .select("dataset_id", "rows", F.lit("no_valid_rows").alias("error"))
-    )
+def failures_of(report: DataFrame) -> DataFrame:
+    """The datasets of a :func:`validation_report` that have no valid line, with the reason."""
+    return report.where("valid_rows = 0").select("dataset_id", "rows", F.lit("no_valid_rows").alias("error"))
 
 
 SEASON_CODES = [("Summer", 0), ("Winter", 1), ("Spring", 2), ("Autumn", 3), ("Monsoon", 4)]

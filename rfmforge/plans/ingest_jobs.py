@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rfmforge.operators import mapping
 from rfmforge.sources import payloads
-from rfmforge.sources.snapshots import work_root
+from rfmforge.sources.snapshots import job_folder
 from rfmforge.sources.tables import read_table
 
 
@@ -44,7 +44,7 @@ def quarantine_bad_payloads(spark: SparkSession, root: str, side_table: str | No
     fields = payloads.record_fields(dec).checkpoint(eager=True)
     m = mapping.infer_columns(fields, dec)
     q = mapping.quarantine_reasons(dec, fields, m).checkpoint(eager=True)
-    side = side_table or f"{work_root(spark)}/rfmforge/quarantined_payloads"
+    side = side_table or job_folder(spark, root, "quarantined_payloads")
     bodies = payloads.first_deliveries(wp).select("payload_id", "body")
     q.join(bodies, "payload_id").write.mode("overwrite").parquet(side)
     return q

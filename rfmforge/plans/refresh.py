@@ -4,8 +4,8 @@ Eligible sources are active, auto-sync ``google_sheets`` sources.  For each,
 the newest landed extract (latest upload, then larger id) that holds raw
 rows is re-segmented exactly as an upload.  All sources are refreshed in
 one job; a source whose extract has no valid line yields nothing and is
-reported, without stopping the others.  A sync table records the extract
-each source was last refreshed from, so a rerun with no new extract
+reported, without stopping the others.  A table of attempts records the
+extract each source was refreshed from, so a rerun with no new extract
 changes nothing; refreshed sources get a new ``last_synced_at`` in a new
 committed version of the sources table.
 """
@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmforge.operators import cleaning, rfm as rfm_ops
+from rfmforge.operators.cleaning import LINE_KEY
+from rfmforge.operators.ranking import join_small
 from rfmforge.plans.segmentation import segment_customers
-from rfmforge.sources.snapshots import append, commit_version, path_exists, read_partitioned, work_root
+from rfmforge.sources.run_log import fingerprint
+from rfmforge.sources.snapshots import append, commit_version, job_folder, path_exists, read_partitioned
 from rfmforge.sources.snapshots import write_partitioned
 from rfmforge.sources.tables import read_table
 
@@ -37,34 +40,35 @@ def newest_extracts(sources: DataFrame, datasets: DataFrame, raw: DataFrame) ->
 
 def refresh_sheet_sources(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00",
                           out_dir: str | None = None) -> DataFrame:
-    out = out_dir or f"{work_root(spark)}/rfmforge/refresh_sheet_sources"
+    """Segment the newest extract of every eligible source, and return those snapshots.
+
+    Only extracts that differ from what a source was last refreshed from are segmented.
+    """
+    out = out_dir or job_folder(spark, root, "refresh_sheet_sources")
     sources = read_table(spark, root, "data_sources")
     raw = read_table(spark, root, "purchase_rows")
-    picks = newest_extracts(sources, read_table(spark, root, "datasets"), raw).checkpoint(eager=True)
-    if path_exists(spark, f"{out}/synced"):
-        synced = spark.read.parquet(f"{out}/synced").select("source_id", "dataset_id")
-        todo = picks.join(synced, ["source_id", "dataset_id"], "left_anti")
-    else:
-        todo = picks
-    todo = todo.checkpoint(eager=True)
-    if todo.limit(1).count():
-        lines = raw.join(F.broadcast(todo.select("dataset_id")), "dataset_id", "left_semi")
-        clean = cleaning.clean_transactions(lines)
-        r = rfm_ops.rfm(clean, as_of)
-        seg, _ = segment_customers(r)
-        seg = seg.join(F.broadcast(todo), "dataset_id").checkpoint(eager=True)
+    picks = newest_extracts(sources, read_table(spark, root, "datasets"), raw)
+    lines = join_small(raw, picks.select("dataset_id"), ["dataset_id"], "left_semi")
+    state = fingerprint(lines.dropDuplicates(LINE_KEY), "dataset_id", *raw.columns)
+    picks = picks.join(state, "dataset_id").withColumn("as_of", F.lit(as_of)).checkpoint(eager=True)
+    key = ["source_id", "dataset_id", "fingerprint", "as_of"]
+    tried = spark.read.parquet(f"{out}/attempts") if path_exists(spark, f"{out}/attempts") else None
+    todo = (picks.join(tried, key, "left_anti") if tried else picks).checkpoint(eager=True)
+    if not todo.isEmpty():
+        clean = cleaning.clean_transactions(join_small(raw, todo.select("dataset_id"), ["dataset_id"], "left_semi"))
+        seg, _ = segment_customers(rfm_ops.rfm(clean, as_of))
+        seg = join_small(seg, todo, ["dataset_id"]).checkpoint(eager=True)
         write_partitioned(seg, f"{out}/snapshots", "source_id")
-        done = seg.select("source_id", "dataset_id").distinct().withColumn("synced_at", F.localtimestamp())
-        append(done, f"{out}/synced")
-        failed = todo.join(done, ["source_id", "dataset_id"], "left_anti").withColumn("error", F.lit("no_valid_rows"))
-        append(failed.withColumn("at", F.localtimestamp()), f"{out}/failures")
-        synced_now = spark.read.parquet(f"{out}/synced").groupBy("source_id").agg(F.max("synced_at").alias("_s"))
-        updated = sources.join(synced_now, F.col("id") == F.col("source_id"), "left").select(
-            *[F.col(c) for c in sources.columns if c != "last_synced_at"],
-            F.coalesce("_s", "last_synced_at").alias("last_synced_at"))
+        error = F.when(F.col("_done").isNull(), F.lit("no_valid_rows")).alias("error")
+        made = seg.select("source_id").distinct().withColumn("_done", F.lit(True))
+        attempts = todo.join(made, "source_id", "left").select(*key, error, F.localtimestamp().alias("at")).checkpoint(eager=True)
+        synced = attempts.unionByName(tried) if tried else attempts
+        synced = synced.where("error is null").groupBy(F.col("source_id").alias("id")).agg(F.max("at").alias("_at"))
+        updated = sources.join(synced, "id", "left").withColumn("last_synced_at", F.coalesce("_at", "last_synced_at"))
         commit_version(spark, updated.select(*sources.columns), f"{out}/data_sources", "refresh")
+        append(attempts, f"{out}/attempts")
     if not path_exists(spark, f"{out}/snapshots"):
         return spark.createDataFrame([], "source_id bigint, dataset_id bigint, customer_id string, recency bigint, "
                                          "frequency bigint, monetary double, season string, cluster_id int, "
                                          "segment_label string")
-    return read_partitioned(spark, f"{out}/snapshots", "source_id").select(*REFRESH_COLUMNS)
+    return read_partitioned(spark, f"{out}/snapshots", "source_id").join(picks, key, "left_semi").select(*REFRESH_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rfmforge.operators import cleaning, metrics, migration, naming, reports, rfm as rfm_ops, scoring, silhouette as sil
 from rfmforge.operators import snapshot, standardize as std
+from rfmforge.sources.snapshots import job_folder
 from rfmforge.sources.tables import read_table
 
 
@@ -21,8 +22,12 @@ def _pr(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "purchase_rows")
 
 
-def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_transactions(_pr(spark, root))
+def clean_transactions(spark: SparkSession, root: str, failures: str | None = None) -> DataFrame:
+    """Canonical transactions; datasets without a valid line are listed at ``failures``, with the reason."""
+    raw = _pr(spark, root)
+    failed = cleaning.failures_of(cleaning.validation_report(raw))
+    failed.write.mode("overwrite").parquet(failures or job_folder(spark, root, "failed_datasets"))
+    return cleaning.clean_transactions(raw)
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:

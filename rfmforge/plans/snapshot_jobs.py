@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmforge.operators import labellings, stored, tier_model
-from rfmforge.sources.snapshots import commit_version, log_model_runs, read_latest, work_root
+from rfmforge.sources.run_log import append_runs, log_path as shared_log
+from rfmforge.sources.snapshots import commit_version, job_folder, read_latest
 from rfmforge.sources.tables import read_table
 
 
-def _out(spark: SparkSession, name: str) -> str:
-    return f"{work_root(spark)}/rfmforge/{name}"
-
-
 def tenant_scope(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
     ws = read_table(spark, root, "workspaces")
     if user_id is None:
@@ -35,14 +32,15 @@ def relabel_customers(spark: SparkSession, root: str, table_dir: str | None = No
     """Apply the latest label revisions as a new committed version and log it."""
     out = stored.relabel_customers(read_table(spark, root, "customer_segments"),
                                    read_table(spark, root, "label_revisions"))
-    table_dir = table_dir or _out(spark, "customer_segments_versions")
+    table_dir = table_dir or job_folder(spark, root, "customer_segments_versions")
     commit_version(spark, out, table_dir, "relabel")
     latest = read_latest(spark, table_dir)
-    runs = latest.where("revised").groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n")).select(
+    state = F.sum(F.xxhash64("id", "cluster_id", "segment_label").cast("decimal(38,0)"))
+    runs = latest.where("revised").groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"), state.alias("_state")).select(
         "dataset_id", F.lit("relabel").alias("model_name"),
         F.to_json(F.struct(F.col("_n").alias("relabelled"))).alias("parameters"),
-        F.lit(None).cast("double").alias("silhouette_score"))
-    log_model_runs(runs, log_path or _out(spark, "model_runs_log"))
+        F.lit(None).cast("double").alias("silhouette_score"), F.concat(F.lit("relabel:"), "_state").alias("replay_key"))
+    append_runs(runs, log_path or shared_log(spark, root))
     return latest
 
 
@@ -55,7 +53,7 @@ def purge_snapshots(spark: SparkSession, root: str, dataset_ids: list[int] | Non
     kept = stored.purge_snapshots(read_table(spark, root, "customer_segments"), ds, dataset_ids, workspace_ids)
     gone = stored.purged_datasets(ds, dataset_ids, workspace_ids)
     runs = read_table(spark, root, "model_runs").join(gone, "dataset_id", "left_anti")
-    base = table_dir or _out(spark, "purge")
+    base = table_dir or job_folder(spark, root, "purge")
     commit_version(spark, kept, f"{base}/customer_segments", "purge")
     commit_version(spark, runs, f"{base}/model_runs", "purge")
     return read_latest(spark, f"{base}/customer_segments")
@@ -73,7 +71,7 @@ def export_cluster_counts(spark: SparkSession, root: str, out_dir: str | None =
     """Counts per named segment, also written as one JSON folder per dataset."""
     counts = stored.export_cluster_counts(read_table(spark, root, "customer_segments"),
                                           read_table(spark, root, "segment_names"))
-    counts.write.mode("overwrite").partitionBy("dataset_id").json(out_dir or _out(spark, "cluster_counts_json"))
+    counts.write.mode("overwrite").partitionBy("dataset_id").json(out_dir or job_folder(spark, root, "cluster_counts_json"))
     return counts
 
 
@@ -85,7 +83,7 @@ def score_with_model(spark: SparkSession, root: str) -> DataFrame:
 def train_tier_model(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the four-tier model; returns the saved table."""
     model = tier_model.train_tier_model(read_table(spark, root, "customer_segments"))
-    path = out_dir or _out(spark, "tier_model")
+    path = out_dir or job_folder(spark, root, "tier_model")
     model.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -9,7 +9,9 @@ from rfmforge.operators import reports, scoring
 from rfmforge.operators.silhouette import silhouette_of, stored_points
 from rfmforge.operators.snapshot import snapshot_rows
 from rfmforge.operators.stored import tenant_scope
-from rfmforge.sources.snapshots import read_partitioned, work_root, write_partitioned
+from rfmforge.plans.cluster_jobs import kmeans_snapshots
+from rfmforge.sources.run_log import all_runs, append_runs, fingerprint, log_path as shared_log
+from rfmforge.sources.snapshots import job_folder, read_partitioned, write_partitioned
 from rfmforge.sources.tables import read_table
 
 
@@ -49,7 +51,7 @@ def analytics_dashboard(spark: SparkSession, root: str, user_id: int | None = No
     if user_id is not None:
         cs = tenant_scope(cs, read_table(spark, root, "datasets"), read_table(spark, root, "workspaces"), user_id)
     cs = cs.checkpoint(eager=True)
-    out = out_dir or f"{work_root(spark)}/rfmforge/dashboard"
+    out = out_dir or job_folder(spark, root, "dashboard")
     tables = {
         "segment_counts": reports.segment_counts(cs),
         "spend_by_segment": reports.spend_by_segment(cs),
@@ -66,28 +68,18 @@ def analytics_dashboard(spark: SparkSession, root: str, user_id: int | None = No
     return counts
 
 
-def model_run_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Append a log row for each snapshot's stored labelling to a copy of the run log.
+def model_run_log(spark: SparkSession, root: str, k: int = 4, log_path: str | None = None) -> DataFrame:
+    """Refit k-means to every stored snapshot, log each fit, and return the whole run log.
 
-    The new rows record the stored clustering as a ``kmeans`` run with its
-    cluster count and exact silhouette; ids continue after the largest
-    existing id.  The whole log (old rows and new) is returned.
+    The log holds the stored history and what all jobs logged since.  A snapshot that has
+    not changed since it was fitted is logged once.
     """
-    runs = read_table(spark, root, "model_runs")
-    cs = read_table(spark, root, "customer_segments")
-    sil = silhouette_of(stored_points(cs), ["dataset_id"]).select("dataset_id", "clusters", "silhouette")
-    created = snapshot_rows(cs).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
-    new = sil.join(created, "dataset_id").select(
-        "dataset_id", F.lit("kmeans").alias("model_name"),
-        F.format_string("k=%d;selection=stored", F.col("clusters")).alias("parameters"),
-        F.col("silhouette").alias("silhouette_score"), F.localtimestamp().alias("created_at"))
-    top = runs.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    from rfmforge.operators.ranking import global_positions
-
-    new = global_positions(new, [F.asc("dataset_id")], "_pos").select(
-        (F.col("_pos") + F.lit(top)).alias("id"), "dataset_id", "model_name", "parameters", "silhouette_score",
-        "created_at")
-    path = out_dir or f"{work_root(spark)}/rfmforge/model_run_log"
-    runs.select("id", "dataset_id", "model_name", "parameters", "silhouette_score", "created_at").unionByName(
-        new).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    log = log_path or shared_log(spark, root)
+    customers = read_table(spark, root, "customer_segments")
+    labels = kmeans_snapshots(customers, k).withColumnRenamed("cluster_id", "label").checkpoint(eager=True)
+    points = stored_points(customers).drop("label").join(labels, ["dataset_id", "customer_id"])
+    state = fingerprint(snapshot_rows(customers), "dataset_id", "customer_id", "recency", "frequency", "monetary")
+    fits = silhouette_of(points, ["dataset_id"]).join(state, "dataset_id")
+    append_runs(fits.select("dataset_id", F.lit("kmeans").alias("model_name"), F.lit(f"k={k};selection=fixed").alias("parameters"),
+                            F.col("silhouette").alias("silhouette_score"), F.concat(F.lit(f"kmeans:{k}:"), "fingerprint").alias("replay_key")), log)
+    return all_runs(spark, root, log)

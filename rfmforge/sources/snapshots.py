@@ -1,4 +1,4 @@
-"""Versioned storage of customer snapshots, manifests and the model-run log.
+"""Versioned storage of customer snapshots and manifests.
 
 Tables are folders of Parquet files.  Snapshots are written partitioned by
 ``dataset_id`` with dynamic partition overwrite, so rewriting a dataset
@@ -11,6 +11,7 @@ the same call.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
@@ -19,15 +20,22 @@ from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs: the session's checkpoint folder.
+    """The shared folder for job outputs, the same in every session of one configuration.
 
-    On a cluster this is reliable shared storage named by
-    ``spark.checkpoint.dir``; the library never picks a machine-local path.
+    On a cluster this is the shared storage named by ``spark.checkpoint.dir``.  Where
+    only ``setCheckpointDir`` was called, it is the folder given there, without the
+    subfolder that Spark adds for each context.  The library never picks a path itself.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    own = spark.sparkContext.getCheckpointDir()
+    if not named and not own:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to shared storage")
-    return d.rstrip("/")
+    return named.rstrip("/") if named else own.rstrip("/").rsplit("/", 1)[0]
+
+
+def job_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Where a job keeps what it stores for the tables under ``root``; other inputs have their own folders."""
+    return f"{work_root(spark)}/rfmforge/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -38,8 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, partition: str = "dataset_id") -> None:
-    """Write rows partitioned by ``partition``, replacing only the partitions present."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write rows partitioned by ``partition``, replacing only the partitions present.
+
+    Rows are brought together first, so a partition is few files; adaptive execution
+    splits the large ones.
+    """
+    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
@@ -76,17 +88,3 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     if v is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return spark.read.parquet(v["path"])
-
-
-def log_model_runs(runs: DataFrame, path: str, mode: str = "append") -> None:
-    """Append model-run log rows: dataset_id, model_name, parameters (text), silhouette_score.
-
-    With ``mode="overwrite"`` a folder that belongs to one batch is replaced, so a
-    replayed batch adds no rows.
-    """
-    cols = runs.select(
-        F.col("dataset_id").cast("bigint"), F.col("model_name").cast("string"),
-        F.col("parameters").cast("string"), F.col("silhouette_score").cast("double"),
-        F.localtimestamp().alias("created_at"),
-    )
-    append(cols, path, mode)

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rfmforge.operators.standardize import standardize
-from rfmforge.plans import cluster_jobs, comparison, summaries
+from rfmforge.operators.stored import latest_model_run
+from rfmforge.plans import cluster_jobs, comparison, refresh, summaries
+from rfmforge.sources.run_log import all_runs, append_runs
 from rfmforge.sources.tables import read_table
 
 Z = ["z_recency", "z_frequency", "z_monetary"]
@@ -45,6 +47,40 @@ def test_apply_model_knows_both_names_of_ward(spark, small_store):
     assert [(r["dataset_id"], r["model"], r["labels"]) for r in out] == [(ids[0], "ward", 3)]
 
 
+def test_jobs_share_one_log_and_repeat_nothing_in_it(spark, small_store):
+    root, ids = small_store
+    log, versions = os.path.join(root, "log"), os.path.join(root, "versions")
+    for _ in range(2):
+        verdicts = {r["dataset_id"]: r["winner_model"] for r in comparison.compare_models(spark, root, log, with_stability=False).collect()}
+        assert spark.read.parquet(log).count() == len(ids)
+    latest = {r["dataset_id"]: (r["winner_model"], r["parse_ok"]) for r in latest_model_run(all_runs(spark, root, log)).collect()}
+    assert latest == {i: (verdicts[i], True) for i in ids}
+
+    # A made-up later comparison recommends a mixture for one snapshot and a model that does not exist for the other.
+    runs = [(i, json.dumps({"winner": {"model": m, "params": {"k": 3}}, "recommend": True})) for i, m in zip(ids, ("gmm", "oracle"), strict=True)]
+    runs = spark.createDataFrame(runs, "dataset_id long, parameters string")
+    append_runs(runs.selectExpr("dataset_id", "'optimizer_v1' AS model_name", "parameters", "0.5 AS silhouette_score", "'later' AS replay_key"), log)
+    for _ in range(2):
+        applied = {r["dataset_id"]: (r["model"], r["labels"], r["status"]) for r in comparison.apply_model(spark, root, versions, log).collect()}
+        assert applied == {ids[0]: ("gmm", 3, "applied"), ids[1]: ("oracle", 0, "unknown_model")}
+        assert spark.read.parquet(os.path.join(versions, "_versions")).count() == 1
+        names = [r["model_name"] for r in summaries.model_run_log(spark, root, log_path=log).collect()]
+        assert sorted(names) == ["applied_gmm", "kmeans", "kmeans", *["optimizer_v1"] * 5]
+
+
+def test_refresh_returns_the_extracts_of_its_own_tables(spark, sf01, scratch):
+    small = sf01.removesuffix("sf0.01") + "sf0.001"
+    first = sorted(refresh.refresh_sheet_sources(spark, sf01).collect())
+    assert refresh.refresh_sheet_sources(spark, small).count() == 0
+    assert sorted(refresh.refresh_sheet_sources(spark, sf01).collect()) == first and first
+    # The same store, then with other tables: only the chosen extracts come back.
+    refresh.refresh_sheet_sources(spark, sf01, out_dir=scratch)
+    attempts = spark.read.parquet(f"{scratch}/attempts").count()
+    assert sorted(refresh.refresh_sheet_sources(spark, sf01, out_dir=scratch).collect()) == first
+    assert spark.read.parquet(f"{scratch}/attempts").count() == attempts
+    assert refresh.refresh_sheet_sources(spark, small, out_dir=scratch).count() == 0
+
+
 def test_executive_summary_can_be_stored(spark, small_store):
     root, ids = small_store
     path = os.path.join(root, "summary")

@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rfmforge.operators import stored
+from rfmforge.plans import segmentation
 from rfmforge.sources.snapshots import commit_version, read_latest, write_partitioned
 from rfmforge.sources.tables import read_table
 
@@ -37,14 +39,33 @@ def test_relabel_and_purge_are_idempotent(spark, sf01):
     assert p1.count() == p2.count() and p1.where(F.col("dataset_id") == 3).count() == 0
 
 
-def test_segment_uploads_rerun_and_resume(spark, scratch):
-    from rfmforge.plans import segmentation
-
+def test_segment_uploads_goes_on_after_a_stop_and_replaces_after_a_finish(spark, scratch, monkeypatch):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = os.path.join(scratch, "seg")
-    first = segmentation.segment_uploads(spark, root, out_dir=out).count()
-    again = segmentation.segment_uploads(spark, root, out_dir=out).count()
-    resumed = segmentation.segment_uploads(spark, root, out_dir=out, resume=True, chunk=2).count()
+    written = []
+
+    def stop_at_second(rows, path):
+        if path.endswith("manifest") and len(written) == 1:
+            raise RuntimeError("stopped")
+        if path.endswith("manifest"):
+            written.append(path)
+        write_partitioned(rows, path)
+
+    monkeypatch.setattr(segmentation, "write_partitioned", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        segmentation.segment_uploads(spark, root, out_dir=out, chunk=2)
+    fitted = []
+    monkeypatch.setattr(segmentation, "write_partitioned", write_partitioned)
+    fit = segmentation.segment_customers
+
+    def count_datasets(rows):
+        fitted.append(rows.select("dataset_id").distinct().count())
+        return fit(rows)
+
+    monkeypatch.setattr(segmentation, "segment_customers", count_datasets)
+    resumed = segmentation.segment_uploads(spark, root, out_dir=out).count()
     manifest = spark.read.parquet(os.path.join(out, "manifest"))
-    assert first == again == resumed
-    assert manifest.count() == manifest.select("dataset_id").distinct().count()
+    datasets = manifest.select("dataset_id").distinct().count()
+    assert manifest.count() == datasets and manifest.select("run").distinct().count() == 1
+    assert segmentation.segment_uploads(spark, root, out_dir=out).count() == resumed
+    assert fitted == [datasets - 2, datasets]
