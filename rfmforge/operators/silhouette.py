@@ -119,6 +119,74 @@ def silhouette_of(points: DataFrame, group: list[str], label: str = "label", pro
     )
 
 
+def _labellings_kernel(group: list[str]):
+    """Adds up, for each probe block, the distances to every cluster of every labelling."""
+
+    def close(current: dict, probes: np.ndarray, ks: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        rows, first = [], 0
+        for i, k in enumerate(ks):
+            own = probes[:, 3 + i].astype(int)
+            size, total = counts[first:first + k], sums[:, first:first + k]
+            mine = total[np.arange(len(own)), own] / np.maximum(size[own] - 1, 1)
+            others = np.where(size > 0, total / np.maximum(size, 1), np.inf)
+            others[np.arange(len(own)), own] = np.inf
+            nearest = others.min(axis=1)
+            scale = np.maximum(mine, nearest)
+            s = np.where((size[own] > 1) & (scale > 0) & np.isfinite(nearest), (nearest - mine) / np.where(scale > 0, scale, 1), 0.0)
+            rows.append((int(k), float(s.sum()), len(own), int(np.count_nonzero(size))))
+            first += k
+        return pd.DataFrame(rows, columns=["k", "s", "n", "clusters"]).assign(**current)
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at = state = None
+        for pdf in batches:
+            for r in pdf.to_dict("records"):
+                here = ({g: r[g] for g in group}, r["_pb"])
+                if here != at:
+                    if state is not None:
+                        yield close(at[0], *state)
+                    ks = np.asarray(r["_ks"], dtype=int)
+                    probes = np.stack(r["_p"])
+                    at, state = here, (probes, ks, np.zeros((len(probes), ks.sum())), np.zeros(ks.sum()))
+                probes, ks, sums, counts = state
+                target = np.stack(r["_t"])
+                member = np.zeros((len(target), ks.sum()))
+                columns = target[:, 3:].astype(int) + np.cumsum(ks) - ks
+                member[np.arange(len(target))[:, None], columns] = 1.0
+                distance = np.sqrt(sum((probes[:, j, None] - target[None, :, j]) ** 2 for j in range(3)))
+                sums += distance @ member
+                counts += member.sum(axis=0)
+        if state is not None:
+            yield close(at[0], *state)
+
+    return fn
+
+
+def silhouettes_by_k(points: DataFrame, labels: DataFrame, group: list[str], key: list[str], block: int = BLOCK) -> DataFrame:
+    """Silhouette of a labelling for each k, with every distance computed once for all of them.
+
+    ``labels``: ``group + key + [k, cluster_id]`` with ids from 0 to k - 1.  Returns
+    ``group + [k, silhouette]``, with the rules of :func:`silhouette_of`.  Point blocks
+    meet in pairs, and a task takes one pair at a time, so groups may be of any size.
+    """
+    wide = labels.groupBy(*group, *key).agg(F.array_sort(F.collect_list(F.struct("k", "cluster_id"))).alias("_l"))
+    vector = F.concat(F.array(*[F.col(z) for z in Z]), F.transform("_l", lambda x: x["cluster_id"].cast("double")))
+    sizes = points.groupBy(*group).agg(F.ceil(F.count("*") / block).alias("_nb"))
+    rows = join_small(points.select(*group, *key, *Z).join(wide, group + key), sizes, group)
+    number = F.pmod(F.xxhash64(*key), F.col("_nb"))
+    blocks = rows.groupBy(*group, number.alias("_b")).agg(
+        F.collect_list(vector).alias("_v"), F.first(F.transform("_l", lambda x: x["k"])).alias("_ks"), F.first("_nb").alias("_nb"))
+    blocks = blocks.checkpoint(eager=True)
+    probes = blocks.select(*group, F.col("_b").alias("_pb"), F.col("_v").alias("_p"), "_ks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1)).alias("_b"))
+    pairs = probes.join(blocks.select(*group, "_b", F.col("_v").alias("_t")), group + ["_b"])
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("s", T.DoubleType()), T.StructField("n", T.LongType()),
+                           T.StructField("clusters", T.LongType()), *[points.schema[g] for g in group]])
+    found = spread(pairs, group + ["_pb"], per_core=2).sortWithinPartitions(*group, "_pb").select(
+        *group, "_pb", "_ks", "_p", "_t").mapInPandas(_labellings_kernel(group), schema)
+    total = found.groupBy(*group, "k").agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.max("clusters").alias("clusters"))
+    return total.select(*group, "k", F.when((F.col("n") >= 3) & (F.col("clusters") >= 2) & (F.col("clusters") < F.col("n")), F.col("s") / F.col("n")).alias("silhouette"))
+
+
 def stored_points(customers: DataFrame) -> DataFrame:
     from rfmforge.operators.metrics import _stored_points
 

@@ -9,7 +9,7 @@ from rfmforge.operators.dbscan import dbscan, dbscan_distributed
 from rfmforge.operators.gmm import gmm
 from rfmforge.operators.kernels import lloyd
 from rfmforge.operators.metrics import adjusted_rand_of
-from rfmforge.operators.silhouette import silhouette_of, stored_points
+from rfmforge.operators.silhouette import silhouette_of, silhouettes_by_k, stored_points
 from rfmforge.operators.standardize import standardize
 from rfmforge.operators.ward import ward
 from rfmforge.sources.tables import read_table
@@ -231,3 +231,12 @@ def test_ward_rounds_on_stored_customers(points):
     for ds, g in got.groupby("dataset_id"):
         assert sorted(g.cluster_id.unique()) == list(range(min(3, len(g))))
         assert len(g) == n[ds]
+
+
+@pytest.mark.parametrize("block", [7, 512])
+def test_silhouettes_of_all_k_equal_those_of_single_labellings(points, block):
+    labels, _ = km.fit(points, ["dataset_id"], ["customer_id"], Z, [(k, 0) for k in (2, 3, 5)], 1)
+    single = silhouette_of(labels.join(points, ["dataset_id", "customer_id"]).withColumnRenamed("cluster_id", "label"), ["dataset_id", "k"])
+    expected = {(r["dataset_id"], r["k"]): r["silhouette"] for r in single.collect()}
+    found = {(r["dataset_id"], r["k"]): r["silhouette"] for r in silhouettes_by_k(points, labels, ["dataset_id"], ["customer_id"], block).collect()}
+    assert found == {key: value if value is None else pytest.approx(value) for key, value in expected.items()}
