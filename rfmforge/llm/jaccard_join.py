@@ -155,7 +155,7 @@ def _sketches(column: pa.Array) -> np.ndarray:
 
 
 def _window_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
-    """The whole sets of the ``needed`` documents: ``node`` and ``windows``."""
+    """The whole sets of the ``needed`` documents (``node``, ``first``): ``node`` and ``windows``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,11 +169,12 @@ def _window_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
     return stored(sets.dropDuplicates(["node"]).select("node", "windows"), "window-sets")
 
 
-def _measure(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _measure(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Bounds of each pair's distance: ``a``, ``b``, ``low``, ``high`` and ``linked``.
 
     Sketches bound the distance from below, which settles most pairs.  The others
-    are measured on their whole sets, and then both bounds are the distance.
+    are measured on their whole sets, and then both bounds are the distance.  Only
+    the documents of such pairs are read again for their sets.
     """
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,6 +190,8 @@ def _measure(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
 
     bounded = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(bound, "a long, b long, low double, open boolean"), "bounded-pairs")
     open_pairs = bounded.where("open").select("a", "b")
+    ends = open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = _window_sets(texts, stored(nodes.select("node", "first").join(ends, "node"), "open-documents"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,18 +268,17 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     nodes = stored(nodes.select("node", "first", "n", "sketch", "regions"), "nodes")
 
     regions = stored(_different_regions(stored(_shared_regions(nodes), "shared-windows")), "regions")
-    sets = _window_sets(texts, nodes.select("node", "first").join(regions.select("node").distinct(), "node"))
     links = None
     for _ in range(PIVOT_ROUNDS):
         pivots = regions.groupBy("region").agg(F.min("node").alias("pivot"))
         placed = regions.select("region", "node", *[c for c in regions.columns if c == "root"]).join(pivots, "region").where("node != pivot")
         pairs = placed.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-        measured = _measure(pairs, nodes, sets)
+        measured = _measure(pairs, nodes, texts)
         near = measured.where("linked").select("a", "b")
         links = near if links is None else links.unionByName(near)
         bounds = measured.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "low", "high")
         regions = _unsettled(placed.join(bounds, ["pivot", "node"]).select("region", "node", "low", "high"), links)
-    rest = _measure(_remaining_pairs(regions, nodes), nodes, sets)
+    rest = _measure(_remaining_pairs(regions, nodes), nodes, texts)
     links = links.unionByName(rest.where("linked").select("a", "b"))
 
     roots = connected_components(links).withColumnRenamed("vertex", "node")
