@@ -28,15 +28,17 @@ from rfmforge.llm.text_arrays import mixed, shingles, slices
 
 WINDOW_WORDS = 5
 LEAST_SIMILARITY = 80
-SKETCH = 256
-PIVOT_ROUNDS = 2
+SKETCH_BITS = 2048
+PIVOT_ROUNDS = 3
 BLOCK_ROWS = 1_000
+KNOWN_REGIONS = 8
 # The most frequent windows, which come last in the common order.  The list only
 # saves work: any order gives the same links.
 FREQUENT_WINDOWS = 1 << 20
 FREQUENT_FROM = 8
 _COUNTED_AT_ONCE = 4 << 20
 _MISSING = np.zeros(0, np.uint64)
+_LAST = np.iinfo(np.int64).max
 
 
 def _sets(part) -> Iterator[tuple[int, np.ndarray]]:
@@ -78,7 +80,7 @@ def _frequent_windows(texts: DataFrame) -> np.ndarray:
 
 
 def _describe(texts: DataFrame) -> DataFrame:
-    """Per document its set's name and size, a count sketch, and the windows of its regions."""
+    """Per document its set's name and size, a sketch, and the windows of its regions."""
     frequent = _frequent_windows(texts)
     by_value = np.argsort(frequent)
     shared = texts.sparkSession.sparkContext.broadcast((frequent[by_value], by_value))
@@ -100,8 +102,8 @@ def _describe(texts: DataFrame) -> DataFrame:
             for part in slices(batch.column(1)):
                 rows = []
                 for _, values in _sets(part):
-                    sketch = np.minimum(np.bincount((values >> np.uint64(56)).astype(np.int64), minlength=SKETCH), 255).astype(np.uint8)
-                    rows.append((_node(values), len(values), sketch.tobytes(), first_windows(values).view(np.int64) if len(values) else []))
+                    odd = np.bincount((values >> np.uint64(53)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                    rows.append((_node(values), len(values), np.packbits(odd).tobytes(), first_windows(values).view(np.int64) if len(values) else []))
                 nodes, sizes, sketches, regions = zip(*rows, strict=True)
                 columns = [batch.column(0).slice(part.first_row, len(part)), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())]
                 columns += [pa.array(sketches, pa.binary()), pa.array(regions, pa.list_(pa.int64()))]
@@ -141,8 +143,11 @@ def _different_regions(regions: DataFrame) -> DataFrame:
 
 
 def _distance_bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """At least how many windows only one of two documents has, from their sketches."""
-    return np.abs(a.astype(np.int16) - b.astype(np.int16)).sum(-1, dtype=np.int64)
+    """At least how many windows only one of two documents has, from their sketches.
+
+    A bit tells whether an odd number of windows falls on it, so each such window flips one.
+    """
+    return np.bitwise_count(a ^ b).sum(-1, dtype=np.int64)
 
 
 def _within(difference: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -151,7 +156,7 @@ def _within(difference: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
 
 
 def _window_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
@@ -224,17 +229,23 @@ def _unsettled(regions: DataFrame, links: DataFrame) -> DataFrame:
 def _remaining_pairs(regions: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs of a region that sizes, pivot distances and sketches leave possible.
 
-    A region is dealt in blocks, and every two blocks meet in one group.
+    A region is dealt in blocks, and every two blocks meet in one group.  Similar
+    documents share many regions, of which each document carries the first few.  Where
+    two documents know a common one, only the first of those reports the pair.
     """
     counted = regions.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = regions.join(nodes.select("node", "n", "sketch"), "node").join(counted, "region").withColumn("block", own)
+    known = regions.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("region")), 1, KNOWN_REGIONS).alias("known"))
+    known = known.select("node", *[F.coalesce(F.get("known", F.lit(i)), F.get("known", F.lit(0))).alias(f"known_{i}") for i in range(KNOWN_REGIONS)])
+    dealt = regions.join(nodes.select("node", "n", "sketch"), "node").join(known, "node").join(counted, "region").withColumn("block", own)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = dealt.select("*", other).withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
 
     def possible(table: pa.Table) -> pa.Table:
         node, root, n, low, high, block = (table.column(c).to_numpy() for c in ("node", "root", "n", "low", "high", "block"))
         sketch = _sketches(table.column("sketch").combine_chunks())
+        common = np.stack([table.column(f"known_{i}").to_numpy() for i in range(KNOWN_REGIONS)], axis=1)
+        region = table.column("region")[0].as_py()
         left, right = table.column("left")[0].as_py(), table.column("right")[0].as_py()
         firsts, seconds = [_MISSING.view(np.int64)], [_MISSING.view(np.int64)]
         limit = 1 - LEAST_SIMILARITY / 100 + 1e-9
@@ -244,6 +255,8 @@ def _remaining_pairs(regions: DataFrame, nodes: DataFrame) -> DataFrame:
             fits &= node > node[i] if left == right else block == right
             at = np.flatnonzero(fits)
             at = at[_within(_distance_bound(sketch[at], sketch[i]), n[at] + n[i])]
+            shared = np.where(np.isin(common[at], common[i]), common[at], _LAST).min(axis=1, initial=_LAST)
+            at = at[(shared == region) | (shared == _LAST)]
             firsts.append(np.minimum(node[at], node[i]))
             seconds.append(np.maximum(node[at], node[i]))
         return pa.table({"a": np.concatenate(firsts), "b": np.concatenate(seconds)})
@@ -270,7 +283,9 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     regions = stored(_different_regions(stored(_shared_regions(nodes), "shared-windows")), "regions")
     links = None
     for _ in range(PIVOT_ROUNDS):
-        pivots = regions.groupBy("region").agg(F.min("node").alias("pivot"))
+        # The document nearest to the last pivot tends to lie in the middle of a cluster.
+        nearest = F.struct("low", "node") if "low" in regions.columns else F.col("node")
+        pivots = regions.groupBy("region").agg(F.min_by("node", nearest).alias("pivot"))
         placed = regions.select("region", "node", *[c for c in regions.columns if c == "root"]).join(pivots, "region").where("node != pivot")
         pairs = placed.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
         measured = _measure(pairs, nodes, texts)
