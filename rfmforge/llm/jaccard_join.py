@@ -29,7 +29,7 @@ from rfmforge.llm.text_arrays import mixed, shingles, slices
 WINDOW_WORDS = 5
 LEAST_SIMILARITY = 80
 SKETCH_BITS = 2048
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 BLOCK_ROWS = 1_000
 KNOWN_REGIONS = 8
 # The most frequent windows, which come last in the common order.  The list only
@@ -281,6 +281,9 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     nodes = stored(nodes.select("node", "first", "n", "sketch", "regions"), "nodes")
 
     regions = stored(_different_regions(stored(_shared_regions(nodes), "shared-windows")), "regions")
+    # Only these documents are compared, so only their sketches move from here on.
+    members = nodes.select("node", "first", "n", "sketch").join(regions.select("node").distinct(), "node", "left_semi")
+    members = stored(members, "members")
     links = None
     for _ in range(PIVOT_ROUNDS):
         # The document nearest to the last pivot tends to lie in the middle of a cluster.
@@ -288,12 +291,12 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
         pivots = regions.groupBy("region").agg(F.min_by("node", nearest).alias("pivot"))
         placed = regions.select("region", "node", *[c for c in regions.columns if c == "root"]).join(pivots, "region").where("node != pivot")
         pairs = placed.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-        measured = _measure(pairs, nodes, texts)
+        measured = _measure(pairs, members, texts)
         near = measured.where("linked").select("a", "b")
         links = near if links is None else links.unionByName(near)
         bounds = measured.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "low", "high")
         regions = _unsettled(placed.join(bounds, ["pivot", "node"]).select("region", "node", "low", "high"), links)
-    rest = _measure(_remaining_pairs(regions, nodes), nodes, texts)
+    rest = _measure(_remaining_pairs(regions, members), members, texts)
     links = links.unionByName(rest.where("linked").select("a", "b"))
 
     roots = connected_components(links).withColumnRenamed("vertex", "node")
