@@ -9,7 +9,9 @@ counts of the characters that enter and leave.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -91,9 +93,11 @@ def scan(text: str) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted(found)
+    starts, reach = [k[0] for k in known], [0, *accumulate((k[2] for k in known), max)]
     for m in CANDIDATE.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end in known) and _looks_random(m[0]):
+        # Of the known spans that begin before the candidate's end, one may reach into it.
+        if reach[bisect_left(starts, m.end())] <= m.start() and _looks_random(m[0]):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 

@@ -184,6 +184,15 @@ def test_secrets_by_form_and_by_entropy(spark):
     }
 
 
+def test_secrets_of_a_very_long_text_take_linear_time():
+    # Made-up hexadecimal keys and random words; comparing each with all others would take hours.
+    rng = np.random.default_rng(5)
+    keys = [f"{a:016x}{b:016x}" for a, b in rng.integers(1 << 60, 1 << 62, (100_000, 2))]
+    spans = secret_scan.scan(" k9QzX3vT8mWp2LrB7nYcD4hJs6GfE1tV ".join(keys))
+    assert [kind for _, kind, _ in spans].count(2) == len(keys)
+    assert [kind for _, kind, _ in spans].count(3) == len(keys) - 1
+
+
 # The secrets are made up for this test.
 @pytest.mark.parametrize(
     ("secret", "harmless"),
