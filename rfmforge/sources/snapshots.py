@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,23 +69,34 @@ def append(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def commit_version(spark: SparkSession, df: DataFrame, table_dir: str, note: str = "") -> str:
-    """Write ``df`` as a new version of the table and commit it.
+def commit_version(spark: SparkSession, df: DataFrame, table_dir: str, note: str = "", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table, in a folder per value of ``partition_by``, and commit it."""
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    return commit_written(spark, lambda path: rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by), table_dir, note)
+
+
+def commit_written(spark: SparkSession, write: Callable[[str], None], table_dir: str, note: str = "") -> str:
+    """Let ``write`` fill the folder of a new version, of a table or a model, and commit it.
 
     Returns the version id.  The data is fully written before the commit
     row is appended, so a failed write leaves no visible version.
     """
     version = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     path = f"{table_dir}/v={version}"
-    df.write.mode("errorifexists").parquet(path)
+    write(path)
     marker = spark.createDataFrame([(version, path, note)], "version string, path string, note string")
     append(marker.withColumn("committed_at", F.current_timestamp()), f"{table_dir}/_versions")
     return version
 
 
-def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Read the newest committed version of a versioned table."""
+def latest_path(spark: SparkSession, table_dir: str) -> str:
+    """The folder of the newest committed version."""
     v = spark.read.parquet(f"{table_dir}/_versions").orderBy(F.desc("version")).limit(1).first()
     if v is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(v["path"])
+    return v["path"]
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Read the newest committed version of a versioned table."""
+    return spark.read.parquet(latest_path(spark, table_dir))

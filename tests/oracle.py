@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -31,6 +32,8 @@ def _norm(v):
         v = v.item()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is date:
+        return datetime(v.year, v.month, v.day)
     return v
 
 
