@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rfmforge.llm.storage import stored
+from rfmforge.llm.storage import StoredTables
 
 
 def connected_components(links: DataFrame, passes: int | None = None) -> DataFrame:
@@ -34,12 +34,13 @@ def connected_components(links: DataFrame, passes: int | None = None) -> DataFra
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
+    tables = StoredTables(links.sparkSession)
+    edges = tables.put(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
     for _ in range(passes or 0):
         edges = hang(hang(edges, upper=True), upper=False)
     before = state(edges) if passes is None else (0,)
     while before[0]:
-        edges = stored(hang(hang(edges, upper=True), upper=False), "links")
+        edges = tables.put(hang(hang(edges, upper=True), upper=False), "links")
         now = state(edges)
         if now == before:
             break

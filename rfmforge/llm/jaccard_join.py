@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmforge.llm.components import connected_components
-from rfmforge.llm.storage import stored
+from rfmforge.llm.storage import StoredTables
 from rfmforge.llm.text_arrays import mixed, shingles, slices
 
 WINDOW_WORDS = 5
@@ -154,7 +154,7 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH)
 
 
-def _window_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
+def _window_sets(texts: DataFrame, needed: DataFrame, tables: StoredTables) -> DataFrame:
     """The whole sets of the ``needed`` documents (``node``, ``first``): ``node`` and ``windows``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,16 +166,11 @@ def _window_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
 
     chosen = texts.join(needed.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = chosen.mapInArrow(pack, "first long, node long, windows binary").join(needed, ["node", "first"], "left_semi")
-    return stored(sets.dropDuplicates(["node"]).select("node", "windows"), "window-sets")
+    return tables.put(sets.dropDuplicates(["node"]).select("node", "windows"), "window-sets")
 
 
-def _measure(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Bounds of each pair's distance: ``a``, ``b``, ``low``, ``high`` and ``linked``.
-
-    Sketches bound the distance from below, which settles most pairs.  The others
-    are measured on their whole sets, and then both bounds are the distance.  Only
-    the documents of such pairs are read again for their sets.
-    """
+def _bounded(pairs: DataFrame, nodes: DataFrame, tables: StoredTables) -> DataFrame:
+    """Each pair's least distance by its sketches: ``a``, ``b``, ``low``, and ``open`` where they could be similar."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,10 +183,16 @@ def _measure(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
 
-    bounded = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(bound, "a long, b long, low double, open boolean"), "bounded-pairs")
-    open_pairs = bounded.where("open").select("a", "b")
+    return tables.put(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(bound, "a long, b long, low double, open boolean"), "bounded-pairs")
+
+
+def _measured(open_pairs: DataFrame, nodes: DataFrame, texts: DataFrame, tables: StoredTables) -> DataFrame:
+    """Each pair's distance by its whole sets: ``a``, ``b``, ``low``, ``high`` (both the distance) and ``linked``.
+
+    Only the documents of these pairs are read again for their sets.
+    """
     ends = open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _window_sets(texts, stored(nodes.select("node", "first").join(ends, "node"), "open-documents"))
+    sets = _window_sets(texts, tables.put(nodes.select("node", "first").join(ends, "node"), "open-documents"), tables)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,16 +210,15 @@ def _measure(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     whole = open_pairs.join(sets.select(F.col("node").alias("a"), F.col("windows").alias("w_a")), "a")
     whole = whole.join(sets.select(F.col("node").alias("b"), F.col("windows").alias("w_b")), "b")
     exact = whole.mapInArrow(compare, "a long, b long, low double, linked boolean").withColumn("high", F.col("low"))
-    far = bounded.where("not open").select("a", "b", "low", F.lit(False).alias("linked"), F.lit(1.0).alias("high"))
-    return stored(exact.unionByName(far), "measured-pairs")
+    return tables.put(exact, "measured-pairs")
 
 
-def _unsettled(regions: DataFrame, links: DataFrame) -> DataFrame:
+def _unsettled(regions: DataFrame, links: DataFrame, tables: StoredTables) -> DataFrame:
     """Regions whose documents are not all known to be connected yet, with ``root``."""
     roots = connected_components(links, passes=1).withColumnRenamed("vertex", "node")
     rows = regions.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed_regions = rows.groupBy("region").agg(F.min("root").alias("low_root"), F.max("root").alias("high_root")).where("low_root != high_root")
-    return stored(rows.join(mixed_regions.select("region"), "region", "left_semi"), "regions")
+    return tables.put(rows.join(mixed_regions.select("region"), "region", "left_semi"), "regions")
 
 
 def _remaining_pairs(regions: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -261,30 +261,40 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     whose ``component_id`` is null.  Repeated rows stay separate rows of one group.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = stored(_describe(texts), "described")
+    tables = StoredTables(documents.sparkSession)
+    described = tables.put(_describe(texts), "described")
     usable = described.where("doc_id is not null and node is not null")
     first = usable.groupBy("node").agg(F.min("doc_id").alias("first"))
     nodes = usable.join(first, "node").where("doc_id = first").dropDuplicates(["node"])
-    nodes = stored(nodes.select("node", "first", "n", "sketch", "regions"), "nodes")
+    nodes = tables.put(nodes.select("node", "first", "n", "sketch", "regions"), "nodes")
+    described = tables.put(described.select("doc_id", "n", "node"), "described")
 
-    regions = stored(_different_regions(stored(_shared_regions(nodes), "shared-windows")), "regions")
+    shared = tables.put(_shared_regions(nodes), "shared-windows")
+    nodes = tables.put(nodes.drop("regions"), "nodes")
+    regions = tables.put(_different_regions(shared), "regions")
+    tables.drop("shared-windows")
     links = None
     for _ in range(PIVOT_ROUNDS):
         pivots = regions.groupBy("region").agg(F.min("node").alias("pivot"))
         placed = regions.select("region", "node", *[c for c in regions.columns if c == "root"]).join(pivots, "region").where("node != pivot")
         pairs = placed.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-        measured = _measure(pairs, nodes, texts)
-        near = measured.where("linked").select("a", "b")
-        links = near if links is None else links.unionByName(near)
-        bounds = measured.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "low", "high")
-        regions = _unsettled(placed.join(bounds, ["pivot", "node"]).select("region", "node", "low", "high"), links)
-    rest = _measure(_remaining_pairs(regions, nodes), nodes, texts)
-    links = links.unionByName(rest.where("linked").select("a", "b"))
+        bounded = _bounded(pairs, nodes, tables)
+        exact = _measured(bounded.where("open").select("a", "b"), nodes, texts, tables)
+        near = exact.where("linked").select("a", "b")
+        links = tables.put(near if links is None else links.unionByName(near), "links")
+        far = bounded.where("not open").select("a", "b", "low", F.lit(1.0).alias("high"))
+        bounds = exact.select("a", "b", "low", "high").unionByName(far).withColumnsRenamed({"a": "pivot", "b": "node"})
+        regions = _unsettled(placed.join(bounds, ["pivot", "node"]).select("region", "node", "low", "high"), links, tables)
+    tables.drop("bounded-pairs", "window-sets")
+    rest = _measured(tables.put(_remaining_pairs(regions, nodes), "remaining-pairs"), nodes, texts, tables)
+    links = tables.put(links.unionByName(rest.where("linked").select("a", "b")), "links")
+    tables.drop("remaining-pairs", "regions", "window-sets", "open-documents", "measured-pairs")
 
     roots = connected_components(links).withColumnRenamed("vertex", "node")
     grouped = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = stored(grouped.join(smallest, "root").select("node", "component_id"), "labels")
-    joined = described.select("doc_id", "n", "node").join(labels, "node", "left")
+    labels = tables.put(grouped.join(smallest, "root").select("node", "component_id"), "labels")
+    tables.drop("nodes", "links")
+    joined = described.join(labels, "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return joined.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
