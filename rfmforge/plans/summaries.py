@@ -11,7 +11,7 @@ from rfmforge.operators.snapshot import snapshot_rows
 from rfmforge.operators.stored import tenant_scope
 from rfmforge.plans.cluster_jobs import kmeans_snapshots
 from rfmforge.sources.run_log import all_runs, append_runs, fingerprint, log_path as shared_log
-from rfmforge.sources.snapshots import job_folder, read_partitioned, write_partitioned
+from rfmforge.sources.snapshots import commit_groups, job_folder, read_latest
 from rfmforge.sources.tables import read_table
 
 
@@ -44,8 +44,9 @@ def analytics_dashboard(spark: SparkSession, root: str, user_id: int | None = No
                         out_dir: str | None = None) -> DataFrame:
     """Refresh every dashboard table for every snapshot (optionally one user's) in one job.
 
-    Tables are written partitioned by dataset; the returned frame lists the
-    rows written per table and dataset.
+    Each table is a committed version sorted by dataset, in which the refreshed
+    snapshots replace their earlier rows.  The returned frame lists the rows
+    written per table and dataset.
     """
     cs = read_table(spark, root, "customer_segments")
     if user_id is not None:
@@ -59,10 +60,11 @@ def analytics_dashboard(spark: SparkSession, root: str, user_id: int | None = No
         "season_pivot": reports.season_pivot(cs),
         "rfm_heatmap": scoring.rfm_heatmap(cs),
     }
+    refreshed = cs.select("dataset_id").distinct().checkpoint(eager=True)
     counts = None
     for name, df in tables.items():
-        write_partitioned(df, f"{out}/{name}")
-        c = read_partitioned(spark, f"{out}/{name}").groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows")).select(
+        commit_groups(spark, df, refreshed, f"{out}/{name}", "dashboard")
+        c = read_latest(spark, f"{out}/{name}").groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "dataset_id", "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts

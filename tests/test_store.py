@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rfmforge.operators import stored
-from rfmforge.plans import segmentation
+from rfmforge.plans import segmentation, summaries
 from rfmforge.sources.snapshots import commit_version, read_latest, write_partitioned
 from rfmforge.sources.tables import read_table
 
@@ -69,3 +69,28 @@ def test_segment_uploads_goes_on_after_a_stop_and_replaces_after_a_finish(spark,
     assert manifest.count() == datasets and manifest.select("run").distinct().count() == 1
     assert segmentation.segment_uploads(spark, root, out_dir=out).count() == resumed
     assert fitted == [datasets - 2, datasets]
+
+
+def test_partitions_are_written_by_many_tasks_and_stay_whole(spark, scratch):
+    path = os.path.join(scratch, "many")
+    write_partitioned(spark.range(4000).selectExpr("id % 400 as dataset_id", "id as v"), path)
+    written = spark.read.parquet(path).select("dataset_id", F.input_file_name().alias("f"), "v")
+    # A file's name begins with the number of the task that wrote it.
+    files = written.select("dataset_id", F.regexp_extract("f", "part-([0-9]+)", 1).alias("task")).distinct()
+    assert written.count() == 4000 and files.count() == 400
+    assert files.select("task").distinct().count() >= spark.sparkContext.defaultParallelism
+
+
+def test_dashboard_files_do_not_grow_with_datasets_and_others_keep_their_tables(spark, scratch):
+    # Invented snapshots of two users.
+    customers = spark.range(180).selectExpr(
+        "id", "id % 60 as dataset_id", "concat('C', id) as customer_id", "cast(id as double) as recency", "2D as frequency",
+        "cast(id * 3 as double) as monetary", "cast(id % 2 as int) as cluster_id", "if(id % 2 = 0, 'Champions', 'At Risk') as segment_label", "'Summer' as season")
+    customers.write.parquet(f"{scratch}/customer_segments.parquet")
+    spark.range(60).selectExpr("id", "id % 2 as workspace_id").write.parquet(f"{scratch}/datasets.parquet")
+    spark.range(2).selectExpr("id", "id + 10 as user_id").write.parquet(f"{scratch}/workspaces.parquet")
+    out = f"{scratch}/dashboard"
+    every = sorted(map(tuple, summaries.analytics_dashboard(spark, scratch, out_dir=out).collect()))
+    files = [f for folder, _, names in os.walk(f"{out}/segment_counts") for f in names if f.endswith(".parquet") and "_versions" not in folder]
+    assert len(files) < 10 and len(every) == 5 * 60
+    assert sorted(map(tuple, summaries.analytics_dashboard(spark, scratch, user_id=10, out_dir=out).collect())) == every
