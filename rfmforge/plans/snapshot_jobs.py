@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmforge.operators import labellings, stored, tier_model
+from rfmforge.operators.ranking import spread
 from rfmforge.sources.run_log import append_runs, log_path as shared_log
 from rfmforge.sources.snapshots import commit_version, job_folder, read_latest
 from rfmforge.sources.tables import read_table
@@ -71,7 +72,9 @@ def export_cluster_counts(spark: SparkSession, root: str, out_dir: str | None =
     """Counts per named segment, also written as one JSON folder per dataset."""
     counts = stored.export_cluster_counts(read_table(spark, root, "customer_segments"),
                                           read_table(spark, root, "segment_names"))
-    counts.write.mode("overwrite").partitionBy("dataset_id").json(out_dir or job_folder(spark, root, "cluster_counts_json"))
+    # Tasks put their files in place themselves; one by one, the driver would take long for many datasets.
+    (spread(counts, ["dataset_id"]).write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy("dataset_id").json(out_dir or job_folder(spark, root, "cluster_counts_json")))
     return counts
 
 
