@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rfmforge.operators import kmeans as km
 from rfmforge.operators.dbscan import dbscan, dbscan_distributed
 from rfmforge.operators.gmm import gmm
-from rfmforge.operators.kernels import lloyd
+from rfmforge.operators.kernels import lloyd, lloyd_runs
 from rfmforge.operators.metrics import adjusted_rand_of
 from rfmforge.operators.silhouette import silhouette_of, silhouettes_by_k, stored_points
 from rfmforge.operators.standardize import standardize
@@ -54,6 +54,29 @@ def test_kmeans_distributed_path_is_converged(spark, points):
     assert (ari["ari"] > 0.999).all()
 
 
+def test_kmeans_steps_of_a_large_group_return_only_sums(spark):
+    # Invented points around three centres; every step may pass on one row per cluster and task, not per point.
+    pts = spark.range(30_000, numPartitions=4).selectExpr("0L as _g", "(id % 3) * 10 + rand(1) as a", "(id % 3) * 5 + rand(2) as b")
+    pts = pts.checkpoint(eager=True)
+    starts = {(0, 0): np.array([[0.0, 0], [1, 1], [2, 2]]), (0, 1): np.array([[0.0, 0], [10, 5], [20, 10]])}
+    assert len(km._step(pts, starts, 2)) <= 6
+    centres, inertia = km.lloyd(pts, starts)
+    x = np.array(pts.select("a", "b").collect())
+    for at, c in centres.items():
+        d2 = ((x[:, None, :] - c[None]) ** 2).sum(axis=2)
+        own = np.stack([x[d2.argmin(axis=1) == j].mean(axis=0) for j in range(3)])
+        assert np.allclose(own, c, atol=1e-8) and np.isclose(inertia[at], d2.min(axis=1).sum())
+
+
+def test_runs_that_advance_together_end_as_they_do_alone():
+    x = np.random.default_rng(3).normal(size=(200, 3)).round(1)
+    starts = [x[:k] + r for k in (2, 3, 7) for r in (0, 5)]
+    together = lloyd_runs(x, starts)
+    for start, (labels, d2, centres) in zip(starts, together):
+        alone = lloyd_runs(x, [start])[0]
+        assert (labels == alone[0]).all() and (d2 == alone[1]).all() and (centres == alone[2]).all()
+
+
 def test_kmeans_goes_on_until_no_label_changes():
     x = np.arange(4000.0)[:, None]
     labels, _, _ = lloyd(x, x[:30])
