@@ -68,6 +68,8 @@ def test_bad_files_are_reported_and_stop_nothing(spark, landing, scratch):
     }
     mapping = {r["dataset_id"]: r for r in spark.read.parquet(f"{out}/column_mappings").collect()}
     assert mapping[2]["date_col"] == "Event Time" and mapping[2]["date_how"] == "inferred" and mapping[1]["amount_how"] == "alias"
+    # Folders grow with the runs, not with the files.
+    assert all(sum("=" in f for f in os.listdir(f"{out}/{t}")) == 1 for t in ("customers", "column_mappings"))
     again = segment_csv_uploads(spark, landing, out, as_of="2024-06-01 00:00:00").collect()
     assert sorted(again) == sorted(found)
     assert spark.read.parquet(f"{out}/model_runs").count() == 4
