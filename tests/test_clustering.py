@@ -1,9 +1,11 @@
 """Clustering results checked against their defining laws and brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rfmforge.operators import kernels, selection, silhouette
 from rfmforge.operators import kmeans as km
 from rfmforge.operators.dbscan import dbscan, dbscan_distributed
 from rfmforge.operators.gmm import gmm
@@ -263,3 +265,37 @@ def test_silhouettes_of_all_k_equal_those_of_single_labellings(points, block):
     expected = {(r["dataset_id"], r["k"]): r["silhouette"] for r in single.collect()}
     found = {(r["dataset_id"], r["k"]): r["silhouette"] for r in silhouettes_by_k(points, labels, ["dataset_id"], ["customer_id"], block).collect()}
     assert found == {key: value if value is None else pytest.approx(value) for key, value in expected.items()}
+
+
+def test_mixtures_of_all_k_together_equal_single_ones():
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(m, 0.3, (30, 3)) for m in (0, 2, 5)])
+    starts = [(rng.integers(0, k, len(x)), k) for k in (2, 3, 5)]
+    together = kernels.gmm_em_runs(x, starts)
+    assert all((labels == kernels.gmm_em(x, *start)).all() for labels, start in zip(together, starts))
+
+
+def test_mixtures_start_from_the_k_means_candidates(points, monkeypatch):
+    fits = []
+    fit = km.fit
+    monkeypatch.setattr(km, "fit", lambda *args, **more: fits.append(1) or fit(*args, **more))
+    some = points.where("dataset_id < 30")
+    found = selection.fit_candidates(some, ["dataset_id"], selection.grid(3, ("kmeans", "gmm")))
+    alone = selection.fit_candidates(some, ["dataset_id"], selection.grid(3, ("gmm",)))
+    assert len(fits) == 2
+    assert found.where("candidate like 'gmm%'").exceptAll(alone).isEmpty() and not alone.isEmpty()
+
+
+def test_silhouette_passes_on_few_distances_at_a_time(monkeypatch):
+    monkeypatch.setattr(silhouette, "ROWS_AT_ONCE", 50)
+    rng = np.random.default_rng(6)
+    blocks = [[[*p, i % 2] for i, p in enumerate(rng.normal(size=(10, 3)).tolist())] for _ in range(20)]
+    ids = [[f"C{b}-{i}" for i in range(10)] for b in range(20)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(20)), pa.array(blocks), pa.array(ids), pa.array(blocks)], ["g", "pblk", "pids", "tblk"])
+    parts = list(silhouette._pair_kernel(["g"])(iter([batch])))
+    assert max(p.num_rows for p in parts) < 70
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert len(rows) == 400 and all(r["customer_id"].startswith(f"C{r['g']}-") and r["cnt"] == 5 for r in rows)
+    x = np.array(blocks[3])
+    own = np.sqrt(((x[2, :3] - x[::2, :3]) ** 2).sum(axis=1)).sum()
+    assert np.isclose(next(r["dsum"] for r in rows if r["customer_id"] == "C3-2" and r["tlabel"] == 0), own)
