@@ -299,3 +299,22 @@ def test_silhouette_passes_on_few_distances_at_a_time(monkeypatch):
     x = np.array(blocks[3])
     own = np.sqrt(((x[2, :3] - x[::2, :3]) ** 2).sum(axis=1)).sum()
     assert np.isclose(next(r["dsum"] for r in rows if r["customer_id"] == "C3-2" and r["tlabel"] == 0), own)
+
+
+def test_small_groups_are_compared_as_large_ones_are(spark):
+    """One task per group gives the labels, scores and stability of the distributed passes."""
+    rng = np.random.default_rng(5)
+    rows = [(g, f"c{i:03d}", *map(float, np.round(rng.normal(size=3) + 3 * (i % 3), 1 if g else 0)), i % 4 - 1)
+            for g, n in ((0, 14), (1, 45)) for i in range(n)]
+    made = spark.createDataFrame(rows, "dataset_id long, customer_id string, z_recency double, z_frequency double, z_monetary double, label int")
+    points, stored = made.drop("label"), made.select("dataset_id", "customer_id", "label")
+    boards = []
+    for small_rows in (3_000, 0):
+        scored = selection.model_leaderboard(points, stored, max_k=3, with_stability=False, small_rows=small_rows)
+        agreed = selection.stability_of(points, ["dataset_id"], selection.grid(3), small_rows=small_rows)
+        both = scored.drop("stability").join(agreed, ["dataset_id", "candidate"], "left")
+        boards.append({(r["dataset_id"], r["candidate"]): r for r in both.collect()})
+    assert boards[0].keys() == boards[1].keys() and len(boards[0]) == 2 * (len(selection.grid(3)) + 1)
+    for key, row in boards[0].items():
+        for name in ("sil", "ch", "db", "coverage", "tiny_ratio", "n_clusters", "guardrails_ok", "score", "stability"):
+            assert row[name] == pytest.approx(boards[1][key][name], abs=1e-9), (key, name)
