@@ -70,6 +70,22 @@ def test_kmeans_steps_of_a_large_group_return_only_sums(spark):
         assert np.allclose(own, c, atol=1e-8) and np.isclose(inertia[at], d2.min(axis=1).sum())
 
 
+def test_last_kmeans_steps_of_a_large_group_share_passes(spark, monkeypatch):
+    # Made-up points without clear clusters, whose centroids move slowly to their places.
+    pts = spark.range(10_000, numPartitions=2).selectExpr("0L as _g", "rand(1) * 3 as a", "rand(2) as b").checkpoint(eager=True)
+    starts = {(0, run): np.array([[0.1 * i, 0.1 * run] for i in range(4)]) for run in range(1)}
+    passes, found = [], []
+    for name in ("_step", "_steps_near_edges"):
+        monkeypatch.setattr(km, name, lambda *args, job=getattr(km, name): passes.append(1) or job(*args))
+    for near_points in (0, 4_000):
+        passes.append(0)
+        found.append((*km.lloyd(pts, starts, near_points=near_points), passes[::-1].index(0)))
+    for centres, inertia, n in found[1:]:
+        assert n < 0.7 * found[0][2]
+        for at in starts:
+            assert np.allclose(centres[at], found[0][0][at], atol=1e-8) and np.isclose(inertia[at], found[0][1][at])
+
+
 def test_runs_that_advance_together_end_as_they_do_alone():
     x = np.random.default_rng(3).normal(size=(200, 3)).round(1)
     starts = [x[:k] + r for k in (2, 3, 7) for r in (0, 5)]
