@@ -118,6 +118,18 @@ def _naive_ward(x, k):
     return clusters
 
 
+def test_kept_merge_costs_give_the_same_ward_tree(monkeypatch):
+    rng = np.random.default_rng(4)
+    x = np.unique(rng.normal(size=(80, 3)).round(1), axis=0)
+    weights = rng.integers(1, 4, len(x)).astype(float)
+    steps = []
+    monkeypatch.setattr(kernels, "KEPT_COSTS", 0)
+    steps.append(kernels.ward_tree(x, weights))
+    monkeypatch.setattr(kernels, "KEPT_COSTS", 500)
+    steps.append(kernels.ward_tree(x, weights))
+    assert all((a == b).all() for a, b in zip(*steps, strict=True))
+
+
 def test_ward_matches_greedy_merging(points):
     small = points.where(F.col("dataset_id") <= 40)
     got = ward(small, ["dataset_id"], Z, [4]).toPandas()
